@@ -1,0 +1,359 @@
+"""Rounds of colour-swap partitioning, run in chunks of rounds per graph.
+
+A run is a sequence of Spark jobs. Each job advances every graph of the
+table by one chunk of rounds: the graph's colouring state is cogrouped with
+its adjacency entries and ``applyInPandas`` runs the rounds with numpy array
+operations over all vertices at once (no per-vertex Python). The job's output
+(new state and one history row per round) is written as a table under the
+run folder before the next chunk starts, so a stopped run resumes from its
+last finished chunk and a lost executor repeats at most one chunk.
+
+Only graphs up to ``max_vertices`` vertices are accepted (checked with a
+grouped count before any graph is gathered): a graph is one task's state.
+
+One round, for every vertex p at once:
+
+1. d(v, c): number of listed neighbours of v with colour c;
+2. candidates: a seeded sample of ``neighbor_sample`` distinct neighbours
+   (LOCAL), ``random_sample`` distinct other vertices (RANDOM), or local
+   first and random only for vertices without an accepted local partner
+   (HYBRID);
+3. utility old = d(p,cp)^a + d(q,cq)^a, new = d(p,cq)^a + d(q,cp)^a for
+   candidates of a different colour;
+4. acceptance, ``linear``: new * T > old, the largest new wins;
+   ``exponential``: equal utilities skipped, an improvement is taken with
+   probability 1, a worse swap with exp(-|new - old| / T); an accepted
+   improvement with the largest new wins, else the accepted swap with the
+   largest margin (probability - draw);
+5. matching: each proposal is an edge {p, q} with priority (gain, seeded
+   tie); a vertex keeps its best incident edge and an edge whose two ends
+   keep it is a swap. Swaps are vertex-disjoint, so colour counts never
+   change.
+
+History per round: temperature used, edge cut of the round's colouring
+(after its swaps), cumulative swaps, migrations (vertices off their initial
+colour). The kept partition is the best-cut colouring seen, round 0's
+initial colouring included.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+POLICIES = ("HYBRID", "LOCAL", "RANDOM")
+ACCEPTANCE = ("linear", "exponential")
+
+STATE_SCHEMA = (
+    "graph_id bigint, vertex bigint, color int, init_color int, best_color int"
+)
+HISTORY_SCHEMA = (
+    "graph_id bigint, round int, temperature double, edge_cut bigint, swaps bigint, "
+    "migrations bigint, next_temperature double, best_cut bigint, best_round int, mark_round int"
+)
+OUT_SCHEMA = (
+    "kind string, graph_id bigint, vertex bigint, color int, init_color int, best_color int, "
+    "round int, temperature double, edge_cut bigint, swaps bigint, migrations bigint, "
+    "next_temperature double, best_cut bigint, best_round int, mark_round int"
+)
+
+
+def validate(params: dict) -> dict:
+    """Check and normalise run parameters; raise ValueError on a bad one."""
+    p = dict(params)
+    if int(p["k"]) != p["k"] or p["k"] < 2:
+        raise ValueError("k must be an integer >= 2")
+    if int(p["rounds"]) != p["rounds"] or p["rounds"] < 0:
+        raise ValueError("rounds must be an integer >= 0")
+    for name in ("T0", "alpha"):
+        if not p[name] > 0:
+            raise ValueError(f"{name} must be > 0")
+    for name in ("neighbor_sample", "random_sample"):
+        if int(p[name]) != p[name] or p[name] < 1:
+            raise ValueError(f"{name} must be an integer >= 1")
+    p["policy"] = str(p["policy"]).upper()
+    if p["policy"] not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}")
+    p["init"] = str(p["init"]).upper()
+    if p["init"] not in ("ROUND_ROBIN", "BATCH", "RANDOM"):
+        raise ValueError("init must be ROUND_ROBIN, BATCH or RANDOM")
+    if p["acceptance"] not in ACCEPTANCE:
+        raise ValueError(f"acceptance must be one of {ACCEPTANCE}")
+    if p["acceptance"] == "linear" and not p["delta"] > 0:
+        raise ValueError("delta must be > 0")
+    if p["acceptance"] == "exponential":
+        if not 0 < p["beta"] < 1:
+            raise ValueError("beta must lie in (0, 1)")
+        if not 0 < p["floor"] < p["T0"]:
+            raise ValueError("floor must lie in (0, T0)")
+    if int(p["chunk"]) != p["chunk"] or p["chunk"] < 1:
+        raise ValueError("chunk must be an integer >= 1")
+    return p
+
+
+def cool(T: float, rnd: int, mark: int, p: dict) -> tuple[float, int]:
+    """Temperature after round ``rnd`` and the round that marks a restart.
+
+    linear: T - delta down to 1; 100 rounds after T first reaches 1 it
+    restarts at T0. exponential: T * beta while T >= floor, then held at the
+    floor; at twice the round that reached the floor it restarts at T0.
+    ``mark`` is that reaching round (-1 while none).
+    """
+    if p["acceptance"] == "linear":
+        if mark >= 0 and rnd >= mark + 100:
+            return float(p["T0"]), -1
+        if T > 1.0:
+            T = max(1.0, T - p["delta"])
+            return T, (rnd if T == 1.0 and mark < 0 else mark)
+        return 1.0, (rnd if mark < 0 else mark)
+    if mark >= 0 and rnd + 1 >= 2 * mark:
+        return float(p["T0"]), -1
+    if T >= p["floor"]:
+        T = T * p["beta"]
+        return T, (rnd if T < p["floor"] and mark < 0 else mark)
+    return float(p["floor"]), (rnd if mark < 0 else mark)
+
+
+def _rng(seed: int, graph_id: int, rnd: int, salt: int) -> np.random.Generator:
+    return np.random.default_rng([int(seed) & 0xFFFFFFFF, int(graph_id) & 0xFFFFFFFFFFFF, int(rnd), salt])
+
+
+def _sample_neighbors(indptr, indices, m, rng):
+    """Up to m distinct listed neighbours per vertex, uniform: (rows, cols)."""
+    n = len(indptr) - 1
+    if len(indices) == 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    rows = np.repeat(np.arange(n), np.diff(indptr))
+    key = rng.random(len(indices))
+    order = np.lexsort((key, indices, rows))
+    r, c = rows[order], indices[order]
+    first = np.ones(len(r), bool)
+    first[1:] = (r[1:] != r[:-1]) | (c[1:] != c[:-1])
+    r, c, key = r[first], c[first], key[order][first]
+    order = np.lexsort((key, r))
+    r, c = r[order], c[order]
+    start = np.searchsorted(r, np.arange(n))
+    pos = np.arange(len(r)) - start[r]
+    keep = pos < m
+    return r[keep], c[keep]
+
+
+def _sample_vertices(n, u, rng):
+    """u distinct other vertices per vertex (all others when n - 1 <= u)."""
+    if n - 1 <= u:
+        rows = np.repeat(np.arange(n), n)
+        cols = np.tile(np.arange(n), n)
+        keep = rows != cols
+        return rows[keep], cols[keep]
+    rows_out, cols_out = [], []
+    need = np.arange(n)
+    have = np.zeros(n, np.int64)
+    taken: set = set()
+    draws = 2 * u
+    while len(need):
+        r = np.repeat(need, draws)
+        c = rng.integers(0, n, len(r))
+        ok = r != c
+        r, c = r[ok], c[ok]
+        pair = r * n + c
+        _, first = np.unique(pair, return_index=True)
+        first.sort()
+        r, c, pair = r[first], c[first], pair[first]
+        if taken:
+            new = ~np.isin(pair, np.fromiter(taken, np.int64))
+            r, c, pair = r[new], c[new], pair[new]
+        order = np.argsort(r, kind="stable")
+        r, c, pair = r[order], c[order], pair[order]
+        start = np.searchsorted(r, r)
+        pos = np.arange(len(r)) - start + have[r]
+        keep = pos < u
+        r, c, pair = r[keep], c[keep], pair[keep]
+        rows_out.append(r)
+        cols_out.append(c)
+        taken.update(pair.tolist())
+        have += np.bincount(r, minlength=n)
+        need = np.nonzero(have < u)[0]
+    return np.concatenate(rows_out), np.concatenate(cols_out)
+
+
+def _choose(p_idx, q_idx, color, dcount, T, p, rng):
+    """Best accepted partner per proposing vertex: (p, q, gain)."""
+    cp, cq = color[p_idx], color[q_idx]
+    diff = cp != cq
+    p_idx, q_idx, cp, cq = p_idx[diff], q_idx[diff], cp[diff], cq[diff]
+    a = p["alpha"]
+    old = dcount[p_idx, cp] ** a + dcount[q_idx, cq] ** a
+    new = dcount[p_idx, cq] ** a + dcount[q_idx, cp] ** a
+    if p["acceptance"] == "linear":
+        ok = new * T > old
+        primary = new
+        secondary = np.zeros(len(new))
+    else:
+        change = np.abs(new - old)
+        prob = np.where(new > old, 1.0, np.exp(-change / T))
+        draw = rng.random(len(new))
+        ok = (new != old) & (draw < prob)
+        improving = new > old
+        primary = improving.astype(float)
+        secondary = np.where(improving, new, prob - draw)
+    p_idx, q_idx, old, new = p_idx[ok], q_idx[ok], old[ok], new[ok]
+    primary, secondary = primary[ok], secondary[ok]
+    if len(p_idx) == 0:
+        return p_idx, q_idx, new - old
+    order = np.lexsort((q_idx, -secondary, -primary, p_idx))
+    p_idx, q_idx, gain = p_idx[order], q_idx[order], (new - old)[order]
+    first = np.ones(len(p_idx), bool)
+    first[1:] = p_idx[1:] != p_idx[:-1]
+    return p_idx[first], q_idx[first], gain[first]
+
+
+def _match(p_idx, q_idx, gain, n, rng):
+    """Vertex-disjoint swaps: an edge kept by both of its ends."""
+    if len(p_idx) == 0:
+        return p_idx, q_idx
+    a, b = np.minimum(p_idx, q_idx), np.maximum(p_idx, q_idx)
+    tie = rng.random(len(a))
+    ends = np.concatenate([a, b])
+    eid = np.concatenate([np.arange(len(a))] * 2)
+    g = np.concatenate([gain, gain])
+    t = np.concatenate([tie, tie])
+    order = np.lexsort((-t, -g, ends))
+    ends, eid = ends[order], eid[order]
+    first = np.ones(len(ends), bool)
+    first[1:] = ends[1:] != ends[:-1]
+    kept = np.bincount(eid[first], minlength=len(a))
+    swap = kept == 2
+    return a[swap], b[swap]
+
+
+def _cut(color, rows, indices):
+    return int((color[rows] != color[indices]).sum() // 2)
+
+
+def run_chunk(params: dict, start_round: int, end_round: int):
+    """The pandas kernel advancing one graph from ``start_round`` to ``end_round``."""
+    p = params
+
+    def fn(state: pd.DataFrame, adj: pd.DataFrame, last: pd.DataFrame) -> pd.DataFrame:
+        if state.empty:
+            return pd.DataFrame(columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
+        gid = int(state["graph_id"].iloc[0])
+        state = state.sort_values("vertex")
+        ids = state["vertex"].to_numpy(np.int64)
+        n = len(ids)
+        color = state["color"].to_numpy(np.int64).copy()
+        init = state["init_color"].to_numpy(np.int64)
+        best = state["best_color"].to_numpy(np.int64).copy()
+        src = np.searchsorted(ids, adj["v"].to_numpy(np.int64))
+        dst_raw = adj["w"].to_numpy(np.int64)
+        dst = np.searchsorted(ids, dst_raw)
+        known = (dst < n) & (ids[np.minimum(dst, n - 1)] == dst_raw)
+        src, dst = src[known], dst[known]
+        order = np.argsort(src, kind="stable")
+        src, dst = src[order], dst[order]
+        indptr = np.concatenate([[0], np.cumsum(np.bincount(src, minlength=n))])
+        k = int(p["k"])
+        row = last.iloc[0]
+        T = float(row["next_temperature"])
+        swaps = int(row["swaps"])
+        best_cut = int(row["best_cut"])
+        best_round = int(row["best_round"])
+        mark = int(row["mark_round"])
+        hist = []
+        for rnd in range(start_round, end_round):
+            rng = _rng(p["seed"], gid, rnd, 0)
+            dcount = np.bincount(src * k + color[dst], minlength=n * k).reshape(n, k).astype(float)
+            pp = np.empty(0, np.int64)
+            qq = np.empty(0, np.int64)
+            gg = np.empty(0)
+            if p["policy"] in ("HYBRID", "LOCAL"):
+                r, c = _sample_neighbors(indptr, dst, int(p["neighbor_sample"]), rng)
+                pp, qq, gg = _choose(r, c, color, dcount, T, p, rng)
+            if p["policy"] in ("HYBRID", "RANDOM"):
+                r, c = _sample_vertices(n, int(p["random_sample"]), rng)
+                if p["policy"] == "HYBRID" and len(pp):
+                    left = np.ones(n, bool)
+                    left[pp] = False
+                    sel = left[r]
+                    r, c = r[sel], c[sel]
+                rp, rq, rg = _choose(r, c, color, dcount, T, p, rng)
+                pp, qq, gg = np.concatenate([pp, rp]), np.concatenate([qq, rq]), np.concatenate([gg, rg])
+            a, b = _match(pp, qq, gg, n, rng)
+            color[a], color[b] = color[b], color[a].copy()
+            swaps += len(a)
+            cut = _cut(color, src, dst)
+            if cut < best_cut:
+                best_cut, best_round, best = cut, rnd, color.copy()
+            used = T
+            T, mark = cool(T, rnd, mark, p)
+            hist.append((gid, rnd, used, cut, swaps, int((color != init).sum()), T, best_cut, best_round, mark))
+        st = pd.DataFrame({
+            "kind": "state", "graph_id": gid, "vertex": ids, "color": color, "init_color": init, "best_color": best,
+        })
+        h = pd.DataFrame(hist, columns=[
+            "graph_id", "round", "temperature", "edge_cut", "swaps", "migrations",
+            "next_temperature", "best_cut", "best_round", "mark_round",
+        ])
+        h.insert(0, "kind", "history")
+        return pd.concat([st, h], ignore_index=True)
+
+    return fn
+
+
+def start_state(colors: DataFrame, entries: DataFrame, T0: float) -> tuple[DataFrame, DataFrame]:
+    """Round -1 state and history row (the initial colouring's cut) per graph."""
+    state = colors.select("graph_id", "vertex", "color", F.col("color").alias("init_color"),
+                          F.col("color").alias("best_color"))
+    cc = colors.select("graph_id", F.col("vertex").alias("v"), F.col("color").alias("cv"))
+    cw = colors.select("graph_id", F.col("vertex").alias("w"), F.col("color").alias("cw"))
+    cut = (
+        entries.join(cc, ["graph_id", "v"]).join(cw, ["graph_id", "w"])
+        .groupBy("graph_id").agg((F.sum((F.col("cv") != F.col("cw")).cast("long")) / 2).cast("bigint").alias("c"))
+    )
+    hist = colors.select("graph_id").distinct().join(cut, "graph_id", "left").select(
+        "graph_id",
+        F.lit(-1).alias("round"),
+        F.lit(float(T0)).alias("temperature"),
+        F.coalesce("c", F.lit(0)).cast("bigint").alias("edge_cut"),
+        F.lit(0).cast("bigint").alias("swaps"),
+        F.lit(0).cast("bigint").alias("migrations"),
+        F.lit(float(T0)).alias("next_temperature"),
+        F.coalesce("c", F.lit(0)).cast("bigint").alias("best_cut"),
+        F.lit(-1).alias("best_round"),
+        F.lit(-1).alias("mark_round"),
+    )
+    return state, hist
+
+
+def advance(state: DataFrame, entries: DataFrame, last: DataFrame, params: dict,
+            start_round: int, end_round: int) -> DataFrame:
+    """One Spark job: every graph from ``start_round`` to ``end_round``.
+
+    The graph's last history row rides on its state rows (a cogroup joins
+    two sides only); adjacency entries are the second side.
+    """
+    carried = state.join(
+        last.select("graph_id", "swaps", "next_temperature", "best_cut", "best_round", "mark_round"), "graph_id"
+    )
+    kernel = run_chunk(params, start_round, end_round)
+
+    def fn(st: pd.DataFrame, adj: pd.DataFrame) -> pd.DataFrame:
+        if st.empty:
+            return pd.DataFrame(columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
+        last_row = st[["swaps", "next_temperature", "best_cut", "best_round", "mark_round"]].iloc[:1]
+        return kernel(st, adj, last_row.reset_index(drop=True))
+
+    return (
+        carried.groupBy("graph_id")
+        .cogroup(entries.select(F.col("graph_id").alias("g"), "v", "w").groupBy("g"))
+        .applyInPandas(fn, OUT_SCHEMA)
+    )
+
+
+def rounds_done(history: DataFrame) -> int:
+    """Number of finished rounds recorded in a history table (0 if none)."""
+    r = history.agg(F.max("round")).first()[0]
+    return 0 if r is None else int(r) + 1
+

@@ -1,0 +1,91 @@
+"""Laws of the resumable colour-swap partitioning job."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from quarry.operators import partition as part
+from quarry.operators import partition_rounds as pr
+from quarry.plans import partition
+from quarry.sources.graphs import adjacency_entries, parse_adjacency
+
+
+def _cut(spark, tables, colors):
+    vertices, _, _ = parse_adjacency(spark.read.parquet(f"{tables}/adjacency_lines.parquet"))
+    e = adjacency_entries(vertices)
+    cv = colors.select("graph_id", F.col("vertex").alias("v"), F.col("color").alias("cv"))
+    cw = colors.select("graph_id", F.col("vertex").alias("w"), F.col("color").alias("cw"))
+    rows = e.join(cv, ["graph_id", "v"]).join(cw, ["graph_id", "w"]).groupBy("graph_id").agg(
+        (F.sum((F.col("cv") != F.col("cw")).cast("int")) / 2).alias("cut")
+    ).collect()
+    return {r["graph_id"]: r["cut"] for r in rows}
+
+
+@pytest.mark.parametrize("acceptance", ["linear", "exponential"])
+def test_partition_laws(spark, sf001, scratch, acceptance):
+    out = partition.balanced_partition(spark, sf001, acceptance=acceptance, rounds=30, chunk=10, out_dir=scratch)
+    rows = out.collect()
+    vertices, _, _ = parse_adjacency(spark.read.parquet(f"{sf001}/adjacency_lines.parquet"))
+    assert len(rows) == vertices.count()
+    # colour counts equal those of the initial colouring
+    got = out.groupBy("graph_id", "color").count().collect()
+    want = out.groupBy("graph_id", F.col("init_color").alias("color")).count().collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    # the initial colouring is ROUND_ROBIN
+    rr = {(r["graph_id"], r["vertex"]): r["color"] for r in part.init_round_robin(vertices).collect()}
+    assert all(rr[(r["graph_id"], r["vertex"])] == r["init_color"] for r in rows)
+    hist = spark.read.parquet(f"{scratch}/history")
+    assert hist.groupBy("graph_id").count().where("count != 30").isEmpty()
+    assert set(hist.columns) >= {"round", "edge_cut", "swaps", "migrations", "temperature", "k", "alpha", "policy", "seed"}
+    # the kept state is the best cut seen and never worse than the start
+    final_cut = _cut(spark, sf001, out)
+    start_cut = _cut(spark, sf001, out.select("graph_id", "vertex", F.col("init_color").alias("color")))
+    best = {r[0]: r[1] for r in hist.groupBy("graph_id").agg(F.min("edge_cut")).collect()}
+    for g, c in final_cut.items():
+        assert c <= start_cut[g]
+        assert c == min(best[g], start_cut[g])
+    # cumulative swaps never decrease
+    h = sorted(hist.select("graph_id", "round", "swaps").collect())
+    for a, b in zip(h, h[1:]):
+        if a[0] == b[0]:
+            assert b[2] >= a[2]
+
+
+def test_same_seed_same_output_and_resume(spark, sf001, scratch):
+    full = partition.balanced_partition(spark, sf001, rounds=20, chunk=5, out_dir=f"{scratch}/full", seed=3)
+    half = partition.balanced_partition(spark, sf001, rounds=10, chunk=5, out_dir=f"{scratch}/resumed", seed=3)
+    assert half.count() == full.count()
+    resumed = partition.balanced_partition(spark, sf001, rounds=20, chunk=5, out_dir=f"{scratch}/resumed", seed=3)
+    again = partition.balanced_partition(spark, sf001, rounds=20, chunk=5, out_dir=f"{scratch}/again", seed=3)
+    key = ["graph_id", "vertex"]
+    a = sorted(map(tuple, full.orderBy(*key).collect()))
+    assert a == sorted(map(tuple, resumed.orderBy(*key).collect()))
+    assert a == sorted(map(tuple, again.orderBy(*key).collect()))
+    h1 = spark.read.parquet(f"{scratch}/full/history").drop("chunk").collect()
+    h2 = spark.read.parquet(f"{scratch}/resumed/history").drop("chunk").collect()
+    assert sorted(map(tuple, h1)) == sorted(map(tuple, h2))
+
+
+@pytest.mark.parametrize("bad", [dict(k=1), dict(rounds=-1), dict(policy="NEAREST"), dict(alpha=0), dict(init="SPIRAL")])
+def test_parameters_are_validated(spark, sf001, bad):
+    with pytest.raises(ValueError):
+        partition.balanced_partition(spark, sf001, **{"rounds": 1, **bad})
+
+
+def test_cooling_schedules():
+    lin = pr.validate(dict(acceptance="linear", k=4, rounds=1, T0=2.0, delta=0.5, beta=0.9, floor=1e-5, alpha=2.0,
+                           neighbor_sample=3, random_sample=6, policy="HYBRID", init="ROUND_ROBIN", seed=0, chunk=1))
+    T, mark, seen = 2.0, -1, []
+    for r in range(105):
+        seen.append(T)
+        T, mark = pr.cool(T, r, mark, lin)
+    assert seen[:4] == [2.0, 1.5, 1.0, 1.0]
+    assert seen[103] == 2.0 and seen[102] == 1.0
+    exp = dict(lin, acceptance="exponential", T0=1.0, beta=0.5, floor=0.1)
+    T, mark, seen = 1.0, -1, []
+    for r in range(12):
+        seen.append(T)
+        T, mark = pr.cool(T, r, mark, exp)
+    assert seen[:5] == [1.0, 0.5, 0.25, 0.125, 0.0625]
+    assert seen[8] == 1.0
