@@ -81,11 +81,13 @@ def test_cooling_schedules():
         seen.append(T)
         T, mark = pr.cool(T, r, mark, lin)
     assert seen[:4] == [2.0, 1.5, 1.0, 1.0]
-    assert seen[103] == 2.0 and seen[102] == 1.0
+    # T first reaches 1 in round 2; round 102, 100 rounds later, restarts at T0
+    assert seen[101] == 1.0 and seen[102] == 2.0
     exp = dict(lin, acceptance="exponential", T0=1.0, beta=0.5, floor=0.1)
     T, mark, seen = 1.0, -1, []
     for r in range(12):
         seen.append(T)
         T, mark = pr.cool(T, r, mark, exp)
     assert seen[:5] == [1.0, 0.5, 0.25, 0.125, 0.0625]
-    assert seen[8] == 1.0
+    # T drops below the floor after round 3; round 6 restarts at T0
+    assert seen[5] == 0.1 and seen[6] == 1.0
