@@ -120,62 +120,62 @@ def _rng(seed: int, graph_id: int, rnd: int, salt: int) -> np.random.Generator:
     return np.random.default_rng([int(seed) & 0xFFFFFFFF, int(graph_id) & 0xFFFFFFFFFFFF, int(rnd), salt])
 
 
-def _sample_neighbors(indptr, indices, m, rng):
-    """Up to m distinct listed neighbours per vertex, uniform: (rows, cols)."""
-    n = len(indptr) - 1
-    if len(indices) == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    rows = np.repeat(np.arange(n), np.diff(indptr))
-    key = rng.random(len(indices))
-    order = np.lexsort((key, indices, rows))
-    r, c = rows[order], indices[order]
-    first = np.ones(len(r), bool)
-    first[1:] = (r[1:] != r[:-1]) | (c[1:] != c[:-1])
-    r, c, key = r[first], c[first], key[order][first]
-    order = np.lexsort((key, r))
-    r, c = r[order], c[order]
-    start = np.searchsorted(r, np.arange(n))
-    pos = np.arange(len(r)) - start[r]
-    keep = pos < m
+def _distinct_csr(src, dst, n):
+    """Sorted, de-duplicated (row, col) entries and their row pointer."""
+    pair = np.unique(src * n + dst)
+    rows, cols = pair // n, pair % n
+    indptr = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n))])
+    return rows, cols, indptr
+
+
+def _sample_neighbors(rows, cols, indptr, m, rng):
+    """Up to m distinct neighbours per vertex, a uniform subset: (rows, cols).
+
+    ``rows``/``cols`` are distinct entries sorted by row; one sort by
+    row + uniform key orders each row's entries randomly.
+    """
+    if len(rows) == 0:
+        return rows, cols
+    order = np.argsort(rows + rng.random(len(rows)))
+    r, c = rows[order], cols[order]
+    keep = (np.arange(len(r)) - indptr[r]) < m
     return r[keep], c[keep]
 
 
 def _sample_vertices(n, u, rng):
-    """u distinct other vertices per vertex (all others when n - 1 <= u)."""
+    """u distinct other vertices per vertex (all others when n - 1 <= u).
+
+    Draws are uniform over the other n - 1 vertices; each row keeps its
+    first u distinct draws in draw order, which is a uniform u-subset. Rows
+    left short draw again with more draws.
+    """
     if n - 1 <= u:
         rows = np.repeat(np.arange(n), n)
         cols = np.tile(np.arange(n), n)
         keep = rows != cols
         return rows[keep], cols[keep]
-    rows_out, cols_out = [], []
+    out_r, out_c = [], []
     need = np.arange(n)
-    have = np.zeros(n, np.int64)
-    taken: set = set()
-    draws = 2 * u
+    draws = 3 * u
     while len(need):
-        r = np.repeat(need, draws)
-        c = rng.integers(0, n, len(r))
-        ok = r != c
-        r, c = r[ok], c[ok]
-        pair = r * n + c
-        _, first = np.unique(pair, return_index=True)
-        first.sort()
-        r, c, pair = r[first], c[first], pair[first]
-        if taken:
-            new = ~np.isin(pair, np.fromiter(taken, np.int64))
-            r, c, pair = r[new], c[new], pair[new]
-        order = np.argsort(r, kind="stable")
-        r, c, pair = r[order], c[order], pair[order]
-        start = np.searchsorted(r, r)
-        pos = np.arange(len(r)) - start + have[r]
-        keep = pos < u
-        r, c, pair = r[keep], c[keep], pair[keep]
-        rows_out.append(r)
-        cols_out.append(c)
-        taken.update(pair.tolist())
-        have += np.bincount(r, minlength=n)
-        need = np.nonzero(have < u)[0]
-    return np.concatenate(rows_out), np.concatenate(cols_out)
+        c = rng.integers(0, n - 1, (len(need), draws))
+        c += c >= need[:, None]
+        order = np.argsort(c, axis=1, kind="stable")
+        sc = np.take_along_axis(c, order, 1)
+        dup_sorted = np.zeros(sc.shape, bool)
+        dup_sorted[:, 1:] = sc[:, 1:] == sc[:, :-1]
+        dup = np.empty_like(dup_sorted)
+        np.put_along_axis(dup, order, dup_sorted, 1)
+        fresh = ~dup
+        rank = np.cumsum(fresh, axis=1)
+        full = rank[:, -1] >= u
+        take = fresh & (rank <= u) & full[:, None]
+        r = np.broadcast_to(need[:, None], c.shape)[take]
+        out_r.append(r)
+        out_c.append(c[take])
+        need = need[~full]
+        draws *= 2
+    return np.concatenate(out_r), np.concatenate(out_c)
 
 
 def _choose(p_idx, q_idx, color, dcount, T, p, rng):
@@ -253,7 +253,7 @@ def run_chunk(params: dict, start_round: int, end_round: int):
         src, dst = src[known], dst[known]
         order = np.argsort(src, kind="stable")
         src, dst = src[order], dst[order]
-        indptr = np.concatenate([[0], np.cumsum(np.bincount(src, minlength=n))])
+        d_rows, d_cols, d_indptr = _distinct_csr(src, dst, n)
         k = int(p["k"])
         row = last.iloc[0]
         T = float(row["next_temperature"])
@@ -269,7 +269,7 @@ def run_chunk(params: dict, start_round: int, end_round: int):
             qq = np.empty(0, np.int64)
             gg = np.empty(0)
             if p["policy"] in ("HYBRID", "LOCAL"):
-                r, c = _sample_neighbors(indptr, dst, int(p["neighbor_sample"]), rng)
+                r, c = _sample_neighbors(d_rows, d_cols, d_indptr, int(p["neighbor_sample"]), rng)
                 pp, qq, gg = _choose(r, c, color, dcount, T, p, rng)
             if p["policy"] in ("HYBRID", "RANDOM"):
                 r, c = _sample_vertices(n, int(p["random_sample"]), rng)
