@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -27,6 +28,9 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "nan"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        # both sides in UTC: DuckDB returns aware values, Spark naive ones
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bool, np.bool_)):
