@@ -142,20 +142,23 @@ def _sample_neighbors(rows, cols, indptr, m, rng):
     return r[keep], c[keep]
 
 
-def _sample_vertices(n, u, rng):
-    """u distinct other vertices per vertex (all others when n - 1 <= u).
+def _sample_vertices(n, u, rng, who=None):
+    """u distinct other vertices for each vertex of ``who`` (default: all).
+
+    All others when n - 1 <= u.
 
     Draws are uniform over the other n - 1 vertices; each row keeps its
     first u distinct draws in draw order, which is a uniform u-subset. Rows
     left short draw again with more draws.
     """
+    who = np.arange(n) if who is None else who
     if n - 1 <= u:
-        rows = np.repeat(np.arange(n), n)
-        cols = np.tile(np.arange(n), n)
+        rows = np.repeat(who, n)
+        cols = np.tile(np.arange(n), len(who))
         keep = rows != cols
         return rows[keep], cols[keep]
     out_r, out_c = [], []
-    need = np.arange(n)
+    need = who
     draws = 3 * u
     while len(need):
         c = rng.integers(0, n - 1, (len(need), draws))
@@ -272,12 +275,12 @@ def run_chunk(params: dict, start_round: int, end_round: int):
                 r, c = _sample_neighbors(d_rows, d_cols, d_indptr, int(p["neighbor_sample"]), rng)
                 pp, qq, gg = _choose(r, c, color, dcount, T, p, rng)
             if p["policy"] in ("HYBRID", "RANDOM"):
-                r, c = _sample_vertices(n, int(p["random_sample"]), rng)
+                who = None
                 if p["policy"] == "HYBRID" and len(pp):
                     left = np.ones(n, bool)
                     left[pp] = False
-                    sel = left[r]
-                    r, c = r[sel], c[sel]
+                    who = np.nonzero(left)[0]
+                r, c = _sample_vertices(n, int(p["random_sample"]), rng, who)
                 rp, rq, rg = _choose(r, c, color, dcount, T, p, rng)
                 pp, qq, gg = np.concatenate([pp, rp]), np.concatenate([qq, rq]), np.concatenate([gg, rg])
             a, b = _match(pp, qq, gg, n, rng)
