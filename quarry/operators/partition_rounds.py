@@ -157,7 +157,7 @@ def _sample_vertices(n, u, rng, who=None):
         cols = np.tile(np.arange(n), len(who))
         keep = rows != cols
         return rows[keep], cols[keep]
-    out_r, out_c = [], []
+    out_r, out_c = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     need = who
     draws = 3 * u
     while len(need):
