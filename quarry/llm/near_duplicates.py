@@ -7,9 +7,10 @@ candidate pairs; the registers then estimate the pair's similarity, corrected
 for chance matches, and the full sets decide.
 
 Groups of copies never become all their pairs. Equal sets are one node from the
-start. In each band bucket the members are compared with one of them, which
-joins most of a group; this repeats as long as it joins anything. Only members
-of a bucket that are then still in different components are paired.
+start. In each band bucket the members are compared with the most central of
+them, which joins most of a group; this repeats as long as it joins many.
+Members of a bucket that are then still in different components are paired only
+if what they have in common with their centre leaves it possible.
 """
 
 from __future__ import annotations
@@ -133,24 +134,33 @@ def _n_common(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(list(map(common, a, b)), dtype="int64")
 
 
-def verified_links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, slack: float) -> DataFrame:
-    """The pairs (a, b) whose sets share at least ``percent`` of their union.
+def _private(a: pd.Series, b: pd.Series) -> pd.Series:
+    only_b = lambda x, y: np.setdiff1d(np.frombuffer(y, np.int64), np.frombuffer(x, np.int64), assume_unique=True)
+    return pd.Series(list(map(only_b, a, b)))
 
-    Pairs whose estimate is more than ``slack`` below that are left out before
-    their sets are fetched; 0.15 is over five standard deviations.
-    """
-    side = lambda table, name, columns: table.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+def both(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Add columns of ``table`` for both nodes of the pairs (a, b), with endings _a and _b."""
+    for name in "ab":
+        pairs = pairs.join(table.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns]), name)
+    return pairs
+
+
+def likely(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose sketches promise a similarity of ``least`` or more."""
     estimate = pandas_udf(_estimate, "double")("registers_a", "registers_b", "n_shingles_a", "n_shingles_b")
-    likely = (
-        pairs.join(side(sketches, "a", ["registers", "n_shingles"]), "a")
-        .join(side(sketches, "b", ["registers", "n_shingles"]), "b")
-        .where(estimate >= percent / 100 - slack)
-        .select("a", "b", "n_shingles_a", "n_shingles_b")
-    )
+    return both(pairs, sketches, ["registers", "n_shingles"]).where(estimate >= least).select("a", "b")
+
+
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to the pairs (a, b) the sizes ``n_a`` and ``n_b`` of their full sets and how much is ``common``."""
     common = pandas_udf(_n_common, "long")("hashes_a", "hashes_b")
-    counted = likely.join(side(sets, "a", ["hashes"]), "a").join(side(sets, "b", ["hashes"]), "b").withColumn("common", common)
-    union = F.col("n_shingles_a") + F.col("n_shingles_b") - F.col("common")
-    return counted.where(100 * F.col("common") >= percent * union).select("a", "b").distinct()
+    size = lambda name: (F.octet_length(f"hashes_{name}") / 8).cast("long").alias(f"n_{name}")
+    return both(pairs, sets, ["hashes"]).select("a", "b", size("a"), size("b"), common.alias("common"))
+
+
+def similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return 100 * common >= percent * (n_a + n_b - common)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -172,39 +182,96 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def joined_components(members: DataFrame, verify) -> DataFrame:
-    """Components of the nodes that share band buckets, from rows (bucket, node).
+def centres(met: DataFrame) -> DataFrame:
+    """For each node the centre that it was compared with, its size and how much of it the centre has."""
+    own = met.select(F.col("a").alias("node"), F.col("a").alias("centre"), F.col("n_a").alias("n"), F.col("n_a").alias("inside"))
+    return (
+        met.select(F.col("b").alias("node"), F.col("a").alias("centre"), F.col("n_b").alias("n"), F.col("common").alias("inside"))
+        .union(own)
+        .groupBy("node")
+        .agg(F.max(F.struct("inside", "centre", "n")).alias("best"))
+        .select("node", "best.*")
+    )
+
 
-    ``verify`` takes pairs (a, b) and returns those that are links.
+def lifted(met: DataFrame, times: int = 3) -> DataFrame:
+    """Replace each node's centre ``a`` by that one's own centre, so that a group's members share one."""
+    higher = met.select(F.col("b").alias("a"), F.col("a").alias("higher"))
+    for _ in range(times):
+        met = met.join(higher, "a", "left").select(F.coalesce("higher", "a").alias("a"), "b")
+    return met
+
+
+def pairs_apart(mixed_buckets: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may still be similar.
+
+    Two members of a bucket that were compared with the same centre have, within
+    it, at most as much in common as the smaller of their shares of it. If that
+    is too little, they can only be similar if they share a shingle that the
+    centre lacks, and a join on such shingles finds them.
+    """
+    known = stored(mixed_buckets.select("bucket", "node", "component").join(profiles, "node", "left"), "bucket-profiles")
+    side = lambda table, name: table.select(*[F.col(c).alias(name if c == "node" else c if c in ("bucket", "shingle") else f"{c}_{name}") for c in table.columns])
+    inside = F.least("inside_a", "inside_b")
+    open_pair = ~F.col("centre_a").eqNullSafe(F.col("centre_b")) | F.col("centre_a").isNull() | similar(inside, F.col("n_a"), F.col("n_b"), percent)
+    apart = (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+    left, right = side(known, "a"), side(known, "b")
+    in_bucket = left.join(right, (left["bucket"] == right["bucket"]) & apart & open_pair).select("a", "b")
+
+    own = ["component", "inside", "n"]
+    members = known.where("centre is not null").select("node", "centre", *own).distinct()
+    both_sets = both(members.select(F.col("centre").alias("a"), F.col("node").alias("b"), *own), sets, ["hashes"])
+    private = both_sets.select(
+        F.col("b").alias("node"), F.col("a").alias("centre"), *own, F.explode(pandas_udf(_private, "array<long>")("hashes_a", "hashes_b")).alias("shingle")
+    )
+    private = stored(private, "private-shingles")
+    left, right = side(private, "a"), side(private, "b")
+    same = (left["shingle"] == right["shingle"]) & (F.col("centre_a") == F.col("centre_b"))
+    shared = left.join(right, same & apart).groupBy("a", "b", "n_a", "n_b", inside.alias("inside")).agg(F.count("*").alias("n"))
+    close = shared.where(similar(F.col("inside") + F.col("n"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return in_bucket.union(close).distinct()
+
+
+def joined_components(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, slack: float) -> DataFrame:
+    """Components of the nodes that share band buckets, from rows (bucket, node, weight).
+
+    The weight says how many others a node meets in its buckets. The text that
+    a group of near copies was made from has the largest, as it is closest to
+    all. Pairs in the last step whose estimate is more than ``slack`` too low
+    are left out before their sets are fetched.
     """
-    links, labels, by_bucket = None, None, Window.partitionBy("bucket")
+    links, labels, profiles, by_bucket = None, None, None, Window.partitionBy("bucket")
     while True:
         named = members.withColumn("component", F.col("node"))
         if labels is not None:
             named = members.join(broadcast_if_small(labels), "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed_buckets = stored(
-            named.withColumn("first", F.min(F.struct("component", "node")).over(by_bucket))
-            .withColumn("last", F.max("component").over(by_bucket))
-            .where(F.col("first.component") < F.col("last")),
+            named.withColumn("centre", F.max(F.struct("weight", "node", "component")).over(by_bucket))
+            .withColumn("mixed", F.min("component").over(by_bucket) < F.max("component").over(by_bucket))
+            .where("mixed"),
             "mixed-buckets",
         )
-        # each node meets the bucket's first member with which it shares most buckets
+        # each node meets the most central of the members in its buckets
         met = (
-            mixed_buckets.where(F.col("component") != F.col("first.component"))
-            .groupBy(F.col("node").alias("b"), F.col("first.node").alias("a"))
-            .count()
-            .groupBy("b")
-            .agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+            mixed_buckets.where(F.col("component") != F.col("centre.component"))
+            .groupBy(F.col("node").alias("b"))
+            .agg(F.max("centre")["node"].alias("a"))
         )
-        found = stored(verify(met.select("a", "b")), "links")
-        if found.isEmpty():
-            break
+        met = stored(met.select("a", "b"), "met")
+        close = similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
+        found = compared(met, sets).where(close).select("a", "b")
+        if profiles is None:
+            with_centre = stored(compared(lifted(met), sets), "compared-with-centre")
+            profiles = stored(centres(with_centre), "centres")
+            found = found.union(with_centre.where(close).select("a", "b")).distinct()
+        found = stored(found, "links")
         links = found if links is None else links.union(found)
         labels = components(links)
-    left, right = (mixed_buckets.select("bucket", F.col("node").alias(n), F.col("component").alias(f"c_{n}")) for n in "ab")
-    apart = left.join(right, "bucket").where((F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b"))).select("a", "b").distinct()
-    last = stored(verify(apart), "links")
-    return components(last if links is None else links.union(last))
+        if 20 * found.count() <= met.count():  # the last step finds what is left
+            break
+    rest = stored(likely(pairs_apart(mixed_buckets, profiles, sets, percent), sketches, percent / 100 - slack), "likely-pairs")
+    last = compared(rest, sets).where(similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    return components(links.union(last))
 
 
 def node_id(id_col: str, text_col: str) -> Column:
@@ -232,13 +299,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, slack: float
     buckets = nodes.select("node", F.explode(pandas_udf(_band_keys, "array<long>")("registers")).alias("bucket"))
     # one band's largest bucket holds at most 1 / BANDS of these rows
     members = stored(
-        buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "node"), "shared-buckets"
+        buckets.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+        .withColumn("weight", F.sum("n").over(Window.partitionBy("node"))).select("bucket", "node", "weight"),
+        "shared-buckets",
     )
     active = broadcast_if_small(stored(members.select("node").distinct(), "shared-nodes"))
     texts = documents.select(node_id(id_col, text_col).alias("node"), F.col(text_col).alias("text")).join(active, "node", "left_semi")
     sets = stored(texts.select("node", pandas_udf(_hash_sets, "binary")("text").alias("hashes")), "hash-sets")
     sketches = stored(nodes.join(active, "node", "left_semi").select("node", "n_shingles", "registers"), "shared-sketches")
-    labels = joined_components(members, lambda pairs: verified_links(pairs, sketches, sets, percent, slack))
+    labels = joined_components(members, sketches, sets, percent, slack)
     named = nodes.join(labels, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return sketched.join(named, "set_key", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
