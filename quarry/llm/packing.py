@@ -41,7 +41,7 @@ class TokenCache(dict):
     unit (a run of letters or of signs), as these recur even more.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_entries: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, max_entries: int = 250_000):
         self.tokenizer, self.max_entries, self.units = tokenizer, max_entries, {}
 
     def encode(self, part: str) -> bytes:
@@ -49,7 +49,7 @@ class TokenCache(dict):
 
     def unit(self, unit: str) -> bytes:
         if unit not in self.units:
-            if len(self.units) >= self.max_entries:
+            if len(self.units) >= 4 * self.max_entries:
                 self.units.clear()
             self.units[unit] = self.encode(unit)
         return self.units[unit]
