@@ -11,7 +11,6 @@ does not grow with K.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +60,12 @@ def restrict_items(baskets: DataFrame, allowed: DataFrame) -> DataFrame:
 
 
 def candidate_itemsets(prev: DataFrame, k: int) -> DataFrame:
-    """A-Priori candidates of size k from frequent (k-1)-itemsets ``prev(itemset)``.
+    """A-Priori candidates of size k >= 3 from frequent (k-1)-itemsets ``prev(itemset)``.
 
     Two (k-1)-sets sharing their first k-2 items join into a k-set, which is
     kept when every one of its (k-1)-subsets is frequent.
     """
     p = prev.select("itemset")
-    if k == 2:
-        a = p.select(F.element_at("itemset", 1).alias("x"))
-        b = p.select(F.element_at("itemset", 1).alias("y"))
-        return a.join(b, F.col("x") < F.col("y")).select(F.array("x", "y").alias("itemset"))
     a = p.select(F.slice("itemset", 1, k - 2).alias("head"), F.element_at("itemset", -1).alias("x"))
     b = p.select(F.slice("itemset", 1, k - 2).alias("head"), F.element_at("itemset", -1).alias("y"))
     joined = a.join(b, "head").where(F.col("x") < F.col("y")).select(
@@ -141,7 +136,8 @@ def frequent_itemsets(baskets: DataFrame, max_k: int, min_support: int) -> Aprio
         prev = levels[-1]
         allowed = prev.select(F.explode("itemset").alias("item")).distinct()
         current = cut_lineage(restrict_items(current, allowed).where(F.size("items") >= k))
-        cands = candidate_itemsets(prev, k)
+        # the baskets hold frequent items only, so all their pairs are candidates
+        cands = candidate_itemsets(prev, k) if k > 2 else None
         lk = cut_lineage(count_itemsets(current, k, cands).where(F.col("support") >= min_support))
         levels.append(lk)
         if lk.isEmpty():
@@ -210,6 +206,21 @@ def association_rules(result: AprioriResult, size: int, min_confidence: float) -
     )
 
 
-def subsets_of(items: list[str], k: int) -> list[list[str]]:
-    """Sorted k-subsets of a small item list (helper for tests and reports)."""
-    return [list(c) for c in combinations(sorted(set(items)), k)]
+def containment_counts(baskets: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(set_id, baskets): how many baskets contain all items of each looked-up set.
+
+    Each distinct set is looked for only in the baskets that have its rarest
+    item. An empty set is in every basket; a set that is null or holds a null
+    has a null count.
+    """
+    items = F.array_sort(F.array_distinct("items"))
+    usable = F.when(F.forall("items", lambda item: item.isNotNull()), items)
+    sets = lookups.select("set_id", usable.alias("wanted"))
+    distinct = sets.where(F.size("wanted") > 0).select("wanted").distinct()
+    frequency = distinct.select("wanted", F.explode("wanted").alias("item")).join(item_support(baskets), "item", "left")
+    rarest = frequency.groupBy("wanted").agg(F.min(F.struct(F.coalesce("support", F.lit(0)), "item"))["item"].alias("item"))
+    holders = baskets.select("items", F.explode("items").alias("item")).join(rarest, "item")
+    found = holders.where(F.size(F.array_except("wanted", "items")) == 0).groupBy("wanted").count()
+    total = baskets.agg(F.count("*").alias("total"))
+    n = F.when(F.size("wanted") == 0, F.col("total")).when(F.col("wanted").isNotNull(), F.coalesce("count", F.lit(0)))
+    return sets.join(found, "wanted", "left").crossJoin(F.broadcast(total)).select("set_id", n.alias("baskets"))

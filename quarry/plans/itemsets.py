@@ -74,6 +74,11 @@ def association_rules(
     return its.association_rules(res, K, c)
 
 
+def itemset_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of baskets that contain each item set of the lookup table."""
+    return its.containment_counts(_baskets(spark, tables_dir), read_table(spark, tables_dir, "itemset_lookups"))
+
+
 def mine_basket_rules(basket_lines: DataFrame, out_dir: str, K: int = 3, s: int = 1000, c: float = 0.5) -> DataFrame:
     """End-to-end market-basket job.
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import partition as part
+from quarry.operators.cooling import exponential_temperatures, linear_temperatures
 from quarry.session import read_table, run_dir
 from quarry.sources.graphs import parse_adjacency, parse_labels, adjacency_headers
-from quarry.sources.run_log import parse_run_log
+from quarry.sources.run_log import parse_run_log, run_parameters
 
 
 def _vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def edge_cut(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     entries, uncounted = part.colored_entries(vertices, labels)
     out_dir = out_dir or run_dir(spark, "edge_cut")
     uncounted.write.mode("overwrite").parquet(f"{out_dir}/uncounted_entries")
-    return part.edge_cut(entries)
+    graphs = labels.select("graph_id").distinct()
+    return graphs.join(part.edge_cut(entries), "graph_id", "left").na.fill(0, ["entries", "cut"])
 
 
 def degree_by_color(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,6 +170,16 @@ def run_history_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/history")
 
 
+def cooling_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature of every round of each logged run under linear cooling."""
+    return linear_temperatures(run_parameters(read_table(spark, tables_dir, "run_log")))
+
+
+def cooling_exponential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature of every round of each logged run under exponential cooling."""
+    return exponential_temperatures(run_parameters(read_table(spark, tables_dir, "run_log")))
+
+
 def best_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: lowest cut, first round reaching it, final state."""
     history, _ = parse_run_log(read_table(spark, tables_dir, "run_log"))
@@ -194,107 +206,3 @@ def part_best_round(history: DataFrame) -> DataFrame:
         F.col("_final.swaps").alias("final_swaps"),
         F.col("_final.migrations").alias("final_migrations"),
     )
-
-
-def balanced_partition(
-    spark: SparkSession,
-    tables_dir: str,
-    acceptance: str = "linear",
-    k: int = 4,
-    rounds: int = 1000,
-    T0: float | None = None,
-    delta: float = 0.003,
-    beta: float = 0.9,
-    floor: float = 0.00001,
-    alpha: float = 2.0,
-    neighbor_sample: int = 3,
-    random_sample: int = 6,
-    policy: str = "HYBRID",
-    init: str = "ROUND_ROBIN",
-    seed: int = 0,
-    chunk: int = 100,
-    max_vertices: int = 2_000_000,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Colour-swap partitioning of every adjacency graph; resumable run.
-
-    Writes under ``out_dir``: one table per finished chunk of rounds and a
-    ``progress`` table naming them (read on start, so a stopped run goes on
-    from its last finished chunk), then ``history`` (one row per graph and
-    round, run parameters as columns) and ``partition`` (the best-cut
-    colouring seen). Returns the partition (graph_id, vertex, color,
-    init_color).
-    """
-    from pyspark.errors import AnalysisException
-
-    from quarry.operators import partition_rounds as pr
-    from quarry.sources.graphs import adjacency_entries
-
-    if T0 is None:
-        T0 = 2.0 if acceptance == "linear" else 1.0
-    params = pr.validate(dict(
-        acceptance=acceptance, k=k, rounds=rounds, T0=T0, delta=delta, beta=beta, floor=floor, alpha=alpha,
-        neighbor_sample=neighbor_sample, random_sample=random_sample, policy=policy, init=init, seed=seed,
-        chunk=chunk,
-    ))
-    lines = read_table(spark, tables_dir, "adjacency_lines")
-    vertices, _, _ = parse_adjacency(lines)
-    too_big = vertices.groupBy("graph_id").count().where(F.col("count") > max_vertices)
-    if not too_big.isEmpty():
-        raise ValueError(f"graphs above {max_vertices} vertices: {too_big.limit(5).collect()}")
-    if params["init"] == "ROUND_ROBIN":
-        colors = part.init_round_robin(vertices, k)
-    elif params["init"] == "BATCH":
-        colors, _ = part.init_batch(vertices, adjacency_headers(lines), k)
-    else:
-        colors = part.init_random(vertices, k, seed)
-    entries = adjacency_entries(vertices)
-    out_dir = out_dir or run_dir(spark, f"balanced_partition_{acceptance}")
-    try:
-        done = [r[0] for r in spark.read.parquet(f"{out_dir}/progress").orderBy("end_round").collect()]
-    except AnalysisException:
-        done = []
-    if done:
-        out = spark.read.parquet(f"{out_dir}/chunks/{done[-1]:07d}")
-        start = done[-1]
-    else:
-        state, first = pr.start_state(colors, entries, T0)
-        init_dir = f"{out_dir}/chunks/{0:07d}-start"
-        state.withColumn("kind", F.lit("state")).unionByName(
-            first.withColumn("kind", F.lit("history")), allowMissingColumns=True
-        ).write.mode("overwrite").parquet(init_dir)
-        out = spark.read.parquet(init_dir)
-        start = 0
-    while start < rounds:
-        end = min(rounds, start + chunk)
-        state = out.where(F.col("kind") == "state").select("graph_id", "vertex", "color", "init_color", "best_color")
-        hist = out.where(F.col("kind") == "history")
-        last = hist.groupBy("graph_id").agg(F.max_by(F.struct(*hist.columns), "round").alias("h")).select("h.*")
-        path = f"{out_dir}/chunks/{end:07d}"
-        pr.advance(state, entries, last, params, start, end).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(end,)], "end_round int").write.mode("append").parquet(f"{out_dir}/progress")
-        done.append(end)
-        out = spark.read.parquet(path)
-        start = end
-    chunks = [f"{out_dir}/chunks/{e:07d}" for e in done]
-    history = spark.read.parquet(*chunks).where(F.col("kind") == "history") if chunks else None
-    if history is not None:
-        history.select(
-            "graph_id", "round", "temperature", "edge_cut", "swaps", "migrations",
-            *[F.lit(v).alias(n) for n, v in sorted(params.items())],
-        ).write.mode("overwrite").parquet(f"{out_dir}/history")
-    final = out.where(F.col("kind") == "state").select(
-        "graph_id", "vertex", F.col("best_color").alias("color"), "init_color"
-    )
-    final.write.mode("overwrite").parquet(f"{out_dir}/partition")
-    return spark.read.parquet(f"{out_dir}/partition")
-
-
-def balanced_partition_linear(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Colour-swap partitioning with linear cooling (T0 2, delta 0.003) and acceptance new * T > old."""
-    return balanced_partition(spark, tables_dir, acceptance="linear", **kw)
-
-
-def balanced_partition_annealing(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    """Colour-swap partitioning with exponential cooling (T0 1, beta 0.9) and annealing acceptance."""
-    return balanced_partition(spark, tables_dir, acceptance="exponential", **kw)

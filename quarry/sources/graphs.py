@@ -113,3 +113,23 @@ def simple_edges(edge_list: DataFrame) -> DataFrame:
         .select("graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
         .distinct()
     )
+
+
+def parse_edge_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse CSV lines "src,dst" or "src,dst,weight" of edge-list files.
+
+    Returns ``(edges, rejects)``: edges (graph_id, line_no, src, dst, weight),
+    with a null weight where there are two fields; rejects are the other lines
+    that aren't blank, such as headers. White space around fields is ignored.
+    """
+    fields = F.transform(F.split("line", ","), lambda field: F.regexp_replace(field, r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    vertex = lambda i: F.when(F.get("fields", F.lit(i)).rlike(r"^[0-9]+\z"), F.get("fields", F.lit(i)).try_cast("bigint"))
+    weight = F.when(F.get("fields", F.lit(2)).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.get("fields", F.lit(2)).try_cast("double"))
+    parsed = (
+        lines.where(~F.coalesce("line", F.lit("")).rlike(r"^[ \t\r\n]*\z"))
+        .withColumn("fields", fields)
+        .withColumns({"src": vertex(0), "dst": vertex(1), "weight": weight})
+    )
+    right = F.size("fields").isin(2, 3) & F.col("src").isNotNull() & F.col("dst").isNotNull()
+    right = right & ((F.size("fields") == 2) | F.col("weight").isNotNull())
+    return parsed.where(right).select("graph_id", "line_no", "src", "dst", "weight"), parsed.where(~right).select("graph_id", "line_no", "line")

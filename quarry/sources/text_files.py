@@ -25,9 +25,11 @@ def read_text_folder(spark: SparkSession, folder: str, recursive: bool = True) -
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     df = reader.text(folder)
+    # Spark reports paths percent-encoded; a plus sign stands for itself there
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return df.select(
-        seeded_hash(0, F.col("_metadata.file_path")).alias("doc_id"),
-        F.col("_metadata.file_path").alias("path"),
+        seeded_hash(0, path).alias("doc_id"),
+        path.alias("path"),
         F.col("value").alias("content"),
     )
 

@@ -73,7 +73,7 @@ def clean_batch(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     repeated delivery and is dropped.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["seq"]).persist()
+    delivered = rows = batch.dropDuplicates(["seq"]).persist()
     bounds = rows.agg(F.min("seq"), F.max("seq")).first()
     if bounds[0] is not None:
         for folder in ("clean", "quarantine"):
@@ -86,7 +86,7 @@ def clean_batch(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     clean, quarantine = split_ops(rows)
     clean.write.mode("overwrite").parquet(f"{out_dir}/clean/batch_id={batch_id}")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-    rows.unpersist()
+    delivered.unpersist()
     return spark.read.parquet(f"{out_dir}/clean/batch_id={batch_id}")
 
 

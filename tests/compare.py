@@ -11,7 +11,7 @@ import numpy as np
 
 TABLES = [
     "text_files", "basket_lines", "edge_stream", "edge_list", "adjacency_lines",
-    "partition_labels", "run_log", "embeddings",
+    "partition_labels", "run_log", "embeddings", "itemset_lookups", "edge_csv_lines",
 ]
 
 
