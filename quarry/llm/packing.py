@@ -33,15 +33,21 @@ SIMPLE = re.compile(r"[\t\n\r -~¡-ɏ]*")
 UNIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W_]+|(?:_|[^\w\s])+")
 
 
+#: How the vocabulary writes bytes: printable Latin-1 characters as themselves, the rest from code point 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
 class TokenCache(dict):
     """Token ids, as little-endian 32-bit integers, of the parts of texts seen so far.
 
     The tokenizer never joins text across blanks, so the ids of a text are those
     of its words in a row, and words recur. Words that are new are looked up by
-    unit (a run of letters or of signs), as these recur even more.
+    unit (a run of letters or of signs), as these recur even more. A unit needs
+    none of the tokenizer's steps but its last, which takes a third of the time.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_entries: int = 250_000):
+    def __init__(self, tokenizer: Tokenizer, max_entries: int = 100_000):
         self.tokenizer, self.max_entries, self.units = tokenizer, max_entries, {}
 
     def encode(self, part: str) -> bytes:
@@ -49,9 +55,13 @@ class TokenCache(dict):
 
     def unit(self, unit: str) -> bytes:
         if unit not in self.units:
-            if len(self.units) >= 4 * self.max_entries:
+            if len(self.units) >= 3 * self.max_entries:
                 self.units.clear()
-            self.units[unit] = self.encode(unit)
+            if unit.isalpha() or not any(map(str.isalnum, unit)):
+                tokens = self.tokenizer.model.tokenize(unit.encode().decode("latin-1").translate(BYTE_SIGNS))
+                self.units[unit] = b"".join(token.id.to_bytes(4, "little") for token in tokens)
+            else:
+                self.units[unit] = self.encode(unit)
         return self.units[unit]
 
     def __missing__(self, word: bytes) -> bytes:
