@@ -36,6 +36,7 @@ MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "char_counts array<long>, word_counts array<long>"
 )
+DISTANCES = "char_distance double, word_distance double"
 
 
 def _character_classes() -> np.ndarray:
@@ -82,15 +83,20 @@ def measure_text(text: str | None) -> tuple:
     )
 
 
-def _measure_batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def measure(text: Column | str, references: dict[str, tuple[np.ndarray, np.ndarray]] | None = None) -> Column:
+    """The counts of ``MEASURES`` as a struct, with the distances if there are references.
+
+    Both come from one function, as each Python function in a stage needs a
+    Python process of its own for every running task.
+    """
     names = [field.split()[0] for field in MEASURES.split(", ")]
-    for batch in texts:
-        yield pd.DataFrame([measure_text(t) for t in batch], columns=names)
 
+    def measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            table = pd.DataFrame([measure_text(t) for t in batch], columns=names)
+            yield pd.concat([table, distances(table["char_counts"], table["word_counts"], references)], axis=1) if references else table
 
-def measure(text: Column | str) -> Column:
-    """The counts of ``MEASURES`` as a struct."""
-    return pandas_udf(_measure_batches, MEASURES)(text)
+    return pandas_udf(measured, f"{MEASURES}, {DISTANCES}" if references else MEASURES)(text)
 
 
 def base_failed(m: Column) -> Column:
@@ -122,34 +128,25 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(bits.sum(axis=1) / 2, 0, 1))
 
 
-def divergence(references: dict[str, tuple[np.ndarray, np.ndarray]]):
-    """A column function: distances from the reference language that is nearest in both histograms."""
-
-    @pandas_udf("char_distance double, word_distance double")
-    def distances(chars: pd.Series, words: pd.Series) -> pd.DataFrame:
-        c, w = np.stack(chars).astype(float), np.stack(words).astype(float)
-        each = np.stack([[jensen_shannon(c, r), jensen_shannon(w, s)] for r, s in references.values()])
-        nearest = each.sum(axis=1).argmin(axis=0)
-        return pd.DataFrame(each[nearest, :, np.arange(len(c))], columns=["char_distance", "word_distance"])
-
-    return distances
+def distances(chars: pd.Series, words: pd.Series, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """Distances from the reference language that is nearest in both histograms together."""
+    names = [field.split()[0] for field in DISTANCES.split(", ")]
+    if chars.empty:
+        return pd.DataFrame(columns=names, dtype=float)
+    c, w = np.stack(chars).astype(float), np.stack(words).astype(float)
+    each = np.stack([[jensen_shannon(c, r), jensen_shannon(w, s)] for r, s in references.values()])
+    return pd.DataFrame(each[each.sum(axis=1).argmin(axis=0), :, np.arange(len(c))], columns=names)
 
 
-def judged(measured: DataFrame, references: dict, min_words: int = 75) -> DataFrame:
-    """Add ``base_failed``, the distances and ``kept`` to rows with a column m.
+def kept(m: Column, char_distance: Column, word_distance: Column, min_words: int = 75) -> Column:
+    """The verdict on a text by its measures and distances.
 
     Texts of ``min_words`` or more are strange if their characters are far from
     the reference, or if both characters and common words are somewhat off.
+    Unknown distances are never strange.
     """
-    m = F.col("m")
-    d = divergence(references)(m["char_counts"], m["word_counts"]) if references else F.lit(None).cast("struct<char_distance:double,word_distance:double>")
-    far, off = F.col("d.char_distance") > 0.3, (F.col("d.char_distance") > 0.12) & (F.col("d.word_distance") > 0.28)
-    return measured.withColumn("d", d).select(
-        *measured.columns,
-        base_failed(m).alias("base_failed"),
-        "d.*",
-        (~base_failed(m) & ((m["n_words"] < min_words) | ~F.coalesce(far | off, F.lit(False)))).alias("kept"),
-    )
+    strange = (char_distance > 0.3) | ((char_distance > 0.12) & (word_distance > 0.28))
+    return ~base_failed(m) & ((m["n_words"] < min_words) | ~F.coalesce(strange, F.lit(False)))
 
 
 def drop_low_quality(
@@ -161,9 +158,11 @@ def drop_low_quality(
     language keeps a document out of the references only; without any reference
     the basic rules decide alone. Repeated rows share their fate.
     """
-    measured = documents.select(F.struct("*").alias("row"), F.col(lang_col).alias("lang"), measure(text_col).alias("m"))
-    references = language_references(measured.select("lang", "m"))
-    return judged(measured, references, min_words).where("kept").select("row.*")
+    references = language_references(documents.select(F.col(lang_col).alias("lang"), measure(text_col).alias("m")))
+    m, unknown = F.col("m"), F.lit(None).cast("double")
+    distance = [m["char_distance"], m["word_distance"]] if references else [unknown, unknown]
+    rows = documents.select(F.struct("*").alias("row"), measure(text_col, references).alias("m"))
+    return rows.where(kept(m, *distance, min_words)).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +174,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = read_table(spark, tables_dir, "documents")
     measured = stored(documents.select("doc_id", "lang", measure("text").alias("m")), "text-measures")
-    rows = judged(measured, language_references(measured))
-    numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return rows.select("doc_id", *[f"m.{n}" for n in numbers], "base_failed", "kept", "char_distance", "word_distance")
+    references, m = language_references(measured), F.col("m")
+
+    def by_reference(chars: pd.Series, words: pd.Series) -> pd.DataFrame:
+        return distances(chars, words, references)
+
+    unknown = F.lit(None).cast("struct<char_distance:double,word_distance:double>")
+    rows = measured.withColumn("d", pandas_udf(by_reference, DISTANCES)(m["char_counts"], m["word_counts"]) if references else unknown)
+    numbers = [m[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    verdict = kept(m, F.col("d.char_distance"), F.col("d.word_distance"))
+    return rows.select("doc_id", *numbers, base_failed(m).alias("base_failed"), verdict.alias("kept"), "d.*")
