@@ -77,8 +77,8 @@ class TokenCache(dict):
 
 
 @lru_cache(maxsize=2)
-def _cache(vocabulary: str) -> TokenCache:
-    return TokenCache(Tokenizer.from_str(vocabulary))
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
 
 
 def token_pieces(vocabulary: str, capacity: int, end_id: int, with_ids: bool):
@@ -86,7 +86,8 @@ def token_pieces(vocabulary: str, capacity: int, end_id: int, with_ids: bool):
 
     @pandas_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache, end, step = _cache(vocabulary), np.array([end_id], "<u4").tobytes(), 4 * capacity
+        # a cache for each task, so that idle Python processes hold no memory
+        cache, end, step = TokenCache(_tokenizer(vocabulary)), np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in texts:
             found = []
             for text in batch:
