@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from quarry.llm.tables import bound_batches
 from quarry.session import read_table
 
 #: Trigrams are hashed to this many features.
@@ -79,6 +80,7 @@ def learn_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageMode
     Spark sums the trigram counts; the driver gets one row of ``FEATURES``
     numbers per language.
     """
+    bound_batches(labelled.sparkSession)
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
     sums = usable.mapInPandas(_partition_counts, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     table = sums.toPandas()
@@ -124,6 +126,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     A text that is null or has no letter gets ``und`` and score 0. All columns
     pass through; one named ``language`` is replaced.
     """
+    bound_batches(documents.sparkSession)
     return documents.withColumn("language", predictor(model)(text_col))
 
 

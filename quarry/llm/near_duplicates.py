@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from quarry.llm.tables import broadcast_if_small, only_one_of_each, stored
+from quarry.llm.tables import bound_batches, broadcast_if_small, only_one_of_each, stored
 from quarry.session import read_table
 
 #: At similarity 0.75, 48 bands of 6 registers miss one pair in 12,000.
@@ -287,6 +287,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, slack: float
     Rows that repeat an id count as one document. A row without an id is
     numbered by its text, after all others.
     """
+    bound_batches(documents.sparkSession)
     sketch = pandas_udf(_sketches, "n_shingles long, set_key binary, registers binary")
     rows = documents.select(node_id(id_col, text_col).alias("id"), sketch(text_col).alias("s")).select("id", "s.*")
     sketched = stored(rows, "sketches")

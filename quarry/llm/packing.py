@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from tokenizers import Tokenizer
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import bound_batches, stored
 from quarry.session import read_table
 
 #: Texts of these characters fall into the tokenizer's own units by ``UNIT``: ASCII and Latin letters.
@@ -239,6 +239,7 @@ def pack_documents(
     and, if asked for, the piece's ids as little-endian 32-bit integers. Repeated
     rows are packed as often as they come; other columns are left out.
     """
+    bound_batches(documents.sparkSession)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         cut = token_pieces(file.read(), capacity, end_id, with_ids)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from quarry.llm.tables import stored
+from quarry.llm.tables import bound_batches, stored
 from quarry.session import read_table
 
 #: The most common function words of each reference language.
@@ -158,6 +158,7 @@ def drop_low_quality(
     language keeps a document out of the references only; without any reference
     the basic rules decide alone. Repeated rows share their fate.
     """
+    bound_batches(documents.sparkSession)
     references = language_references(documents.select(F.col(lang_col).alias("lang"), measure(text_col).alias("m")))
     m, unknown = F.col("m"), F.lit(None).cast("double")
     distance = [m["char_distance"], m["word_distance"]] if references else [unknown, unknown]
@@ -172,6 +173,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_dup_lines (lines equal to an earlier one), n_repeat_words (words in
     repeated 5-word windows), base_failed, kept, char_distance, word_distance.
     """
+    bound_batches(spark)
     documents = read_table(spark, tables_dir, "documents")
     measured = stored(documents.select("doc_id", "lang", measure("text").alias("m")), "text-measures")
     references, m = language_references(measured), F.col("m")
