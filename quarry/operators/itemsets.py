@@ -224,3 +224,18 @@ def containment_counts(baskets: DataFrame, lookups: DataFrame) -> DataFrame:
     total = baskets.agg(F.count("*").alias("total"))
     n = F.when(F.size("wanted") == 0, F.col("total")).when(F.col("wanted").isNotNull(), F.coalesce("count", F.lit(0)))
     return sets.join(found, "wanted", "left").crossJoin(F.broadcast(total)).select("set_id", n.alias("baskets"))
+
+
+def recommended_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(basket_id, item, confidence, rules): what rules expect in a basket but it lacks.
+
+    A rule applies to the baskets with its whole antecedent. ``rules`` counts
+    the applying rules with the item in their consequent, and ``confidence`` is
+    the highest among them.
+    """
+    # a basket meets only the rules whose first antecedent item it has
+    by_item = rules.select(F.element_at("antecedent", 1).alias("first"), "antecedent", "consequent", "confidence")
+    held = baskets.select("basket_id", "items", F.explode("items").alias("first"))
+    applying = held.join(by_item, "first").where(F.size(F.array_except("antecedent", "items")) == 0)
+    lacking = applying.select("basket_id", "confidence", F.explode(F.array_except("consequent", "items")).alias("item"))
+    return lacking.groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"), F.count("*").alias("rules"))

@@ -115,3 +115,15 @@ def market_basket_rules(
     """Market-basket job over the ``basket_lines`` table."""
     out_dir = out_dir or run_dir(spark, "market_basket_rules")
     return mine_basket_rules(read_table(spark, tables_dir, "basket_lines"), out_dir, K, s, c)
+
+
+def basket_recommendations(spark: SparkSession, tables_dir: str, percent: int = 1, c: float = 0.5) -> DataFrame:
+    """Items that each basket is likely to lack, by rules from frequent pairs and triples.
+
+    A set is frequent if at least ``percent`` of the baskets contain it; rules
+    need a confidence above ``c``.
+    """
+    baskets = cut_lineage(_baskets(spark, tables_dir))
+    found = its.frequent_itemsets(baskets, 3, max(1, -(-percent * baskets.count() // 100)))
+    rules = its.association_rules(found, 2, c).unionByName(its.association_rules(found, 3, c))
+    return its.recommended_items(baskets, cut_lineage(rules))
