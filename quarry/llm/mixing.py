@@ -6,21 +6,22 @@ others by weight until no source is above its cap. A source whose target is 1.4
 times its size then gives every document once, and a seeded choice of documents
 worth 0.4 of its words once more.
 
-The choice is a threshold: a document is repeated if its seeded draw is below
-the source's cut. So only one row per source is joined to the documents, and a
-source may hold any share of them.
+The choice is a few ranges: a document is repeated if its seeded draw lies in one
+of the source's ranges and it is no longer than the range allows. So only one row
+per source is joined to the documents, and a source may hold any share of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import WORD, broadcast_if_small, stored, whole_text
 from quarry.session import read_table
 
-#: Draws have 63 bits; the first 12 number the buckets in which a cut is searched.
+#: Draws have 63 bits; the first 12 number the buckets in which the end of a range is searched.
 BUCKET_SHIFT = 51
+FIRST_PLACE, LAST_PLACE = -(2**63), 2**63 - 1
 
 
 def source_targets(
@@ -51,62 +52,83 @@ def source_targets(
     ).select("source", "source_size", "target")
 
 
-def source_cuts(drawn: DataFrame, targets: DataFrame, fill_ins: int = 2) -> DataFrame:
-    """Add to the targets what decides how often a document is taken.
+def place(ahead: Column) -> Column:
+    """Where a document stands in its source's order: by its draw, but before all others if it has over ``ahead`` words."""
+    return F.when(F.col("size") > ahead, F.col("draw") + F.lit(FIRST_PLACE)).otherwise(F.col("draw"))
 
-    ``drawn`` has a row (source, size, draw) per document. ``whole`` is how
-    often all documents are taken; those with a draw below ``cut`` or in
-    ``also`` are taken once more. The cut is where the running sum of sizes, in
-    order of the draws, would pass the target: first found among bucket sums,
-    then within one bucket. ``also`` fills what then lacks with the largest
-    documents that fit, ``fill_ins`` times.
+
+def filled(drawn: DataFrame, plan: DataFrame, tolerance: float) -> DataFrame:
+    """Go down each source's order and take what fits into its ``gap``.
+
+    ``plan`` has source, target, gap and ahead. Each turn takes documents up to
+    the first that would pass the gap, skips that one and goes on behind it with
+    those that fit into what is left. It adds a step (start, end, largest) and
+    lowers the gap, which is about halved each time, until no document fits or
+    the gap is at most ``tolerance`` of the target. A turn's end is first found
+    among bucket sums, then within one bucket.
     """
     same_source = F.col("s").eqNullSafe(F.col("source"))
-    need = targets.withColumn(
-        "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1).cast("int")
-    ).withColumn("need", F.col("target") - F.col("whole") * F.col("source_size"))
-    bucket = F.shiftright("draw", BUCKET_SHIFT)
-    by_bucket = Window.partitionBy("s").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edges = (
-        drawn.groupBy(F.col("source").alias("s"), bucket.alias("bucket")).agg(F.sum("size").alias("in_bucket"))
-        .withColumn("before", F.coalesce(F.sum("in_bucket").over(by_bucket), F.lit(0)))
-        .join(need, same_source)
-        .where((F.col("before") <= F.col("need")) & (F.col("need") < F.col("before") + F.col("in_bucket")))
-        .select("s", "bucket", "before", "need")
-    )
-    by_draw = Window.partitionBy("s").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cuts = (
-        drawn.withColumn("b", bucket)
-        .join(edges, same_source & (F.col("b") == F.col("bucket")))
-        .withColumn("upto", F.col("before") + F.sum("size").over(by_draw))
-        .groupBy("s")
-        .agg(
-            F.min(F.when(F.col("upto") > F.col("need"), F.col("draw"))).alias("cut"),
-            F.max(F.when(F.col("upto") <= F.col("need"), F.col("upto"))).alias("taken"),
-            F.first("before").alias("before"),
-        )
-        .select("s", "cut", F.coalesce("taken", "before").alias("taken"))
-    )
-    plan = need.join(cuts, same_source, "left").select(
-        *need.columns, "cut", (F.col("need") - F.col("taken")).alias("gap"), F.array().cast("array<bigint>").alias("also")
-    )
-    for _ in range(fill_ins):
-        plan = stored(plan, "mix-cuts")
-        fits = (
+    plan = plan.withColumn("start", F.lit(FIRST_PLACE)).withColumn("steps", F.array().cast("array<struct<start:bigint,end:bigint,largest:double>>"))
+    by_bucket = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    by_place = Window.partitionBy("s").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    while True:
+        plan = stored(plan, "mix-steps")
+        unfilled = plan.where(F.col("start").isNotNull() & (F.col("gap") > tolerance * F.col("target")))
+        if unfilled.isEmpty():
+            return plan.drop("start")
+        fitting = (
             drawn.withColumnRenamed("source", "s")
-            .join(broadcast_if_small(plan), same_source)
-            .where((F.col("draw") >= F.col("cut")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
-            .where(~F.array_contains("also", F.col("draw")))
+            .join(broadcast_if_small(unfilled), same_source)
+            .withColumn("place", place(F.col("ahead")))
+            .where((F.col("place") >= F.col("start")) & (F.col("size") <= F.col("gap")))
+            .select("s", "size", "gap", "place", F.shiftright("place", BUCKET_SHIFT).alias("b"))
+        )
+        sums = stored(
+            fitting.groupBy(F.col("s").alias("source"), F.col("b").alias("bucket"), "gap").agg(F.sum("size").alias("in_bucket"))
+            .withColumn("before", F.coalesce(F.sum("in_bucket").over(by_bucket), F.lit(0))),
+            "mix-buckets",
+        )
+        edges = sums.where((F.col("before") <= F.col("gap")) & (F.col("gap") < F.col("before") + F.col("in_bucket")))
+        ends = (
+            fitting.drop("gap").join(F.broadcast(edges), same_source & (F.col("b") == F.col("bucket")))
+            .withColumn("upto", F.col("before") + F.sum("size").over(by_place))
             .groupBy("s")
-            .agg(F.max(F.struct("size", "draw")).alias("best"))
+            .agg(
+                F.min(F.when(F.col("upto") > F.col("gap"), F.col("place"))).alias("end"),
+                F.coalesce(F.max(F.when(F.col("upto") <= F.col("gap"), F.col("upto"))), F.first("before")).alias("taken"),
+            )
         )
-        plan = plan.join(fits, same_source, "left").select(
-            *need.columns,
-            "cut",
-            (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.when(F.col("best").isNull(), F.col("also")).otherwise(F.array_append("also", F.col("best.draw"))).alias("also"),
+        # without an end, all that fits is taken
+        totals = sums.groupBy(F.col("source").alias("t")).agg(F.sum("in_bucket").alias("total"))
+        step = F.struct("start", F.coalesce("end", F.lit(LAST_PLACE)).alias("end"), F.col("gap").alias("largest"))
+        turned = unfilled.join(ends, same_source, "left").join(totals, F.col("t").eqNullSafe(F.col("source")), "left").select(
+            "source", "source_size", "target", "whole", "ahead",
+            (F.col("gap") - F.coalesce("taken", "total", F.lit(0))).alias("gap"),
+            (F.col("end") + 1).alias("start"),
+            F.array_append("steps", step).alias("steps"),
         )
-    return stored(plan, "mix-cuts")
+        done = plan.where(F.col("start").isNull() | (F.col("gap") <= tolerance * F.col("target")))
+        plan = done.unionByName(turned)
+
+
+def source_steps(drawn: DataFrame, targets: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Add to the targets what decides how often a document is taken.
+
+    ``drawn`` has a row (source, size, draw) per document. ``whole`` is how
+    often all documents are taken; those within one of the ``steps`` are taken
+    once more. Where small documents run out before the target is reached, as
+    large ones came too late to fit, the source is filled again with the large
+    ones first, and the better result counts.
+    """
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1).cast("int")
+    need = targets.withColumn("whole", whole).withColumn("gap", F.col("target") - F.col("whole") * F.col("source_size"))
+    plan = filled(drawn, need.withColumn("ahead", F.lit(None).cast("double")), tolerance)
+    short = plan.where(F.col("gap") > tolerance * F.col("target")).drop("steps").withColumn("ahead", F.col("gap"))
+    if short.isEmpty():
+        return plan
+    again = short.withColumn("gap", F.col("target") - F.col("whole") * F.col("source_size"))
+    both = plan.unionByName(filled(drawn, again, tolerance))
+    return stored(both.groupBy("source").agg(F.min_by(F.struct(*plan.columns), "gap").alias("best")).select("best.*"), "mix-steps")
 
 
 def drawn_sizes(documents: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -123,7 +145,8 @@ def drawn_sizes(documents: DataFrame, seed: int, id_col: str, text_col: str, sou
 
 def taken_times(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``times``, how often the mix has the document."""
-    once_more = (F.col("draw") < F.col("cut")) | F.array_contains("also", F.col("draw"))
+    at = place(F.col("ahead"))
+    once_more = F.exists("steps", lambda step: (at >= step["start"]) & (at < step["end"]) & (F.col("size") <= step["largest"]))
     times = F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("int")
     parts = plan.withColumnRenamed("source", "s")
     return drawn.join(broadcast_if_small(parts), F.col("s").eqNullSafe(F.col("source")), "left").select(
@@ -133,7 +156,7 @@ def taken_times(drawn: DataFrame, plan: DataFrame) -> DataFrame:
 
 def _plan(drawn: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
     sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return source_cuts(drawn, source_targets(sizes, weights, share, max_epochs))
+    return source_steps(drawn, source_targets(sizes, weights, share, max_epochs))
 
 
 def mix_sources(
