@@ -175,8 +175,14 @@ def _bottom_per_graph(items: DataFrame, limit_col: str, salts: int) -> DataFrame
 
 def edge_sample(clean: DataFrame, M: int = 5000, seed: int = 1, salts: int = SAMPLE_SALTS) -> DataFrame:
     """(graph_id, u, v): the bounded random-pairing sample of the final stream."""
-    counts = sample_size_kappa(clean, M).select("graph_id", "s", "d", "omega")
-    live = live_edges(clean).select(*EDGE)
+    return bounded_sample(live_edges(clean), sample_size_kappa(clean, M), seed, salts)
+
+
+def bounded_sample(live: DataFrame, counts: DataFrame, seed: int, salts: int = SAMPLE_SALTS) -> DataFrame:
+    """(graph_id, u, v): of each graph in ``counts`` (graph_id, d, omega), the sample of its live edges.
+
+    The omega smallest of the graph's live edges and d placeholders by seeded hash.
+    """
     real = live.join(counts.select("graph_id", "omega"), "graph_id").select(
         "graph_id", "u", "v", F.lit(None).cast("bigint").alias("i"), "omega",
         seeded_hash(seed, F.lit("edge"), "graph_id", "u", "v").alias("h"),
@@ -216,12 +222,17 @@ def list_triangles(edges: DataFrame) -> DataFrame:
 
     ``edges`` holds distinct (graph_id, u, v) with u < v.
     """
+    return closed_wedges(oriented_edges(edges).persist())
+
+
+def oriented_edges(edges: DataFrame) -> DataFrame:
+    """(graph_id, src, dst, ddst): every edge from its lower (degree, id) end to the higher one, with that one's degree."""
     e = edges.select(*EDGE)
     deg = degrees(e)
     du = deg.select("graph_id", F.col("vertex").alias("u"), F.col("degree").alias("du"))
     dv = deg.select("graph_id", F.col("vertex").alias("v"), F.col("degree").alias("dv"))
     lower_u = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    oriented = (
+    return (
         e.join(du, ["graph_id", "u"])
         .join(dv, ["graph_id", "v"])
         .select(
@@ -231,7 +242,10 @@ def list_triangles(edges: DataFrame) -> DataFrame:
             F.when(lower_u, F.col("dv")).otherwise(F.col("du")).alias("ddst"),
         )
     )
-    oriented = oriented.persist()
+
+
+def closed_wedges(oriented: DataFrame) -> DataFrame:
+    """(graph_id, a, b, c) with a < b < c for every triangle of the oriented edges."""
     a = oriented.select("graph_id", "src", F.col("dst").alias("y"), F.col("ddst").alias("dy"))
     b = oriented.select("graph_id", "src", F.col("dst").alias("z"), F.col("ddst").alias("dz"))
     y_first = (F.col("dy") < F.col("dz")) | ((F.col("dy") == F.col("dz")) & (F.col("y") < F.col("z")))

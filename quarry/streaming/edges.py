@@ -17,21 +17,19 @@ not from streaming state:
   table that marks the version complete. A replayed batch that finds its
   version complete does nothing.
 
-The triangle sampler keeps at most M sample edges per graph. It sees only
-effective ops (adds of edges not live, deletes of live edges), which the
-live-edge merge determines from the live-edge table, so the sampler itself
-never needs the whole live edge set.
+The triangle sampler draws at most M sample edges per graph from the live-edge
+table of the batch, by seeded hashes. From batch to batch it carries only counts,
+moved by the effective ops (adds of edges not live, deletes of live edges) in a
+two-level prefix scan, so no task ever holds a whole graph.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.triangles import _scale, kappa_column
+from quarry.operators.triangles import _scale, bounded_sample, closed_wedges, kappa_column, oriented_edges, prefix_walk
 from quarry.session import read_table, run_dir
 from quarry.sources.edge_stream import ADD, CLEAN_COLUMNS, DELETE, split_ops
 
@@ -147,101 +145,35 @@ def merge_live(clean: DataFrame, batch_id: int, out_dir: str) -> DataFrame | Non
 
 
 # --------------------------------------------------------------------------
-# bounded triangle sampler (random pairing with triangle counters)
+# bounded triangle sampler (random pairing, drawn from the live edges)
 # --------------------------------------------------------------------------
 
-SAMPLER_SCHEMA = (
-    "graph_id bigint, ops bigint, s bigint, di bigint, do bigint, tau bigint, "
-    "eu array<bigint>, ev array<bigint>"
-)
+SAMPLER_SCHEMA = "graph_id bigint, ops bigint, s bigint, d bigint, m bigint, tau bigint"
 
 
-def _sampler(M: int, seed: int, batch_id: int):
-    """Pandas kernel: apply one graph's effective ops of a batch to its sample.
+def carried_counts(effective: DataFrame, state: DataFrame) -> DataFrame:
+    """(graph_id, s, d) after a batch's effective ops, from those in ``state`` before it.
 
-    Random pairing (Gemulla et al.): with no uncompensated deletions an add
-    is a reservoir step (kept when the sample has room, else with probability
-    M/s replacing a uniform sample edge); otherwise it pairs with a past
-    deletion, kept with probability di / (di + do). A delete of a sample edge
-    raises di, of another edge do. tau tracks the triangles inside the sample.
+    The live count s moves by the ops' steps, and the uncompensated deletions d
+    are how far it then lies below its highest point so far, which was s + d.
     """
+    step = F.when(F.col("op") == ADD, F.lit(1)).otherwise(F.lit(-1)).cast("bigint")
+    walk = prefix_walk(effective.select("graph_id", "seq", step.alias("x")))
+    moved = walk.groupBy("graph_id").agg(F.sum("x").alias("_moved"), F.max("peak").alias("_peak"))
+    before = lambda column: F.coalesce(F.col(column), F.lit(0))
+    return moved.join(state.select("graph_id", "s", "d"), "graph_id", "left").select(
+        "graph_id",
+        (before("s") + F.col("_moved")).cast("bigint").alias("s"),
+        (F.greatest(before("d"), F.col("_peak")) - F.col("_moved")).cast("bigint").alias("d"),
+    )
+
 
-    def fn(ops: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        gid = int(ops["graph_id"].iloc[0] if not ops.empty else state["graph_id"].iloc[0])
-        if state.empty:
-            n_ops = s = di = do = tau = 0
-            eu, ev = [], []
-        else:
-            st = state.iloc[0]
-            n_ops, s, di, do, tau = (int(st[c]) for c in ("ops", "s", "di", "do", "tau"))
-            eu, ev = list(st["eu"]), list(st["ev"])
-        adj: dict[int, set] = {}
-        edges: list[tuple[int, int]] = []
-        where: dict[tuple[int, int], int] = {}
-        for a, b in zip(eu, ev):
-            where[(a, b)] = len(edges)
-            edges.append((a, b))
-            adj.setdefault(a, set()).add(b)
-            adj.setdefault(b, set()).add(a)
-
-        def common(a, b):
-            na, nb = adj.get(a, set()), adj.get(b, set())
-            return len(na & nb) if len(na) < len(nb) else len(nb & na)
-
-        def add(e):
-            nonlocal tau
-            tau += common(*e)
-            where[e] = len(edges)
-            edges.append(e)
-            adj.setdefault(e[0], set()).add(e[1])
-            adj.setdefault(e[1], set()).add(e[0])
-
-        def remove(e):
-            nonlocal tau
-            adj[e[0]].discard(e[1])
-            adj[e[1]].discard(e[0])
-            tau -= common(*e)
-            i = where.pop(e)
-            last = edges.pop()
-            if i < len(edges):
-                edges[i] = last
-                where[last] = i
-
-        rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, gid & 0xFFFFFFFFFFFF, int(batch_id)])
-        eff = ops.sort_values("seq")
-        for u, v, op in zip(eff["u"].to_numpy(), eff["v"].to_numpy(), eff["op"].to_numpy()):
-            e = (int(u), int(v))
-            if op == ADD:
-                s += 1
-                if di + do == 0:
-                    if len(edges) < M:
-                        add(e)
-                    elif rng.random() < M / s:
-                        remove(edges[int(rng.integers(len(edges)))])
-                        add(e)
-                elif rng.random() < di / (di + do):
-                    add(e)
-                    di -= 1
-                else:
-                    do -= 1
-            else:
-                s -= 1
-                if e in where:
-                    remove(e)
-                    di += 1
-                else:
-                    do += 1
-        return pd.DataFrame([{
-            "graph_id": gid, "ops": n_ops, "s": s, "di": di, "do": do, "tau": tau,
-            "eu": [a for a, _ in edges], "ev": [b for _, b in edges],
-        }])
-
-    return fn
-
-
-def update_sampler(effective: DataFrame, applied_ops: DataFrame, batch_id: int, out_dir: str,
+def update_sampler(effective: DataFrame, applied_ops: DataFrame, live: DataFrame, batch_id: int, out_dir: str,
                    M: int, seed: int) -> None:
-    """Write sampler state version ``batch_id`` from the previous one."""
+    """Write sampler state version ``batch_id`` from the previous one and the edges live after the batch.
+
+    Graphs without an effective op keep their sample's counts.
+    """
     spark = effective.sparkSession
     done = _finished_versions(spark, f"{out_dir}/sampler")
     if batch_id in done:
@@ -251,40 +183,46 @@ def update_sampler(effective: DataFrame, applied_ops: DataFrame, batch_id: int,
         spark.read.parquet(f"{out_dir}/sampler/state/v={prior[-1]}") if prior
         else spark.createDataFrame([], SAMPLER_SCHEMA)
     )
-    touched = effective.select("graph_id").unionByName(applied_ops.select("graph_id")).distinct()
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = f"{out_dir}/sampler/{name}/v={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    counts = written(carried_counts(effective, state), "counts")
+    sizes = counts.withColumn("omega", F.least(F.lit(M).cast("bigint"), F.col("s") + F.col("d")))
+    sample = written(bounded_sample(live, sizes, seed), "sample")
+    m = sample.groupBy("graph_id").agg(F.count(F.lit(1)).alias("m"))
+    triangles = closed_wedges(written(oriented_edges(sample), "oriented"))
+    tau = triangles.groupBy("graph_id").agg(F.count(F.lit(1)).alias("tau"))
     moved = (
-        effective.groupBy("graph_id")
-        .cogroup(state.join(touched, "graph_id", "left_semi").groupBy("graph_id"))
-        .applyInPandas(_sampler(M, seed, batch_id), SAMPLER_SCHEMA)
+        counts.join(state.select("graph_id", "ops"), "graph_id", "left")
+        .join(m, "graph_id", "left")
+        .join(tau, "graph_id", "left")
+        .select("graph_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("ops", "s", "d", "m", "tau")])
     )
-    # graphs with clean ops but no effective op keep their sample; all get op counts
-    kept = state.join(moved.select("graph_id"), "graph_id", "left_anti")
-    new_state = _add_ops(kept.unionByName(moved), applied_ops)
-    new_state.write.mode("overwrite").parquet(f"{out_dir}/sampler/state/v={batch_id}")
+    kept = state.join(counts.select("graph_id"), "graph_id", "left_anti")
+    written(_add_ops(kept.unionByName(moved), applied_ops), "state")
     _mark_version(spark, f"{out_dir}/sampler", batch_id)
 
 
 def _add_ops(state: DataFrame, applied_ops: DataFrame) -> DataFrame:
     """Add this batch's applied clean-op counts; graphs new to the state start empty."""
     new = applied_ops.join(state.select("graph_id"), "graph_id", "left_anti").select(
-        "graph_id", F.lit(0).cast("bigint").alias("ops"), F.lit(0).cast("bigint").alias("s"),
-        F.lit(0).cast("bigint").alias("di"), F.lit(0).cast("bigint").alias("do"), F.lit(0).cast("bigint").alias("tau"),
-        F.array().cast("array<bigint>").alias("eu"), F.array().cast("array<bigint>").alias("ev"),
+        "graph_id", *[F.lit(0).cast("bigint").alias(c) for c in ("ops", "s", "d", "m", "tau")]
     )
     batch_ops = applied_ops.select("graph_id", F.col("ops").alias("_n"))
     return state.unionByName(new).join(batch_ops, "graph_id", "left").select(
-        "graph_id", (F.col("ops") + F.coalesce("_n", F.lit(0))).alias("ops"), "s", "di", "do", "tau", "eu", "ev"
+        "graph_id", (F.col("ops") + F.coalesce("_n", F.lit(0))).alias("ops"), "s", "d", "m", "tau"
     )
 
 
 def estimates(state: DataFrame, M: int) -> DataFrame:
     """(graph_id, ops, s, m, tau, kappa, estimate) from sampler state rows."""
-    d = F.col("di") + F.col("do")
-    omega = F.least(F.lit(M).cast("bigint"), F.col("s") + d)
-    kappa = kappa_column(F.col("s"), d, omega)
-    m = F.size("eu").cast("bigint")
+    omega = F.least(F.lit(M).cast("bigint"), F.col("s") + F.col("d"))
+    kappa = kappa_column(F.col("s"), F.col("d"), omega)
     return state.select(
-        "graph_id", "ops", "s", m.alias("m"), "tau", kappa.alias("kappa"),
+        "graph_id", "ops", "s", "m", "tau", kappa.alias("kappa"),
     ).withColumn("estimate", F.col("tau").cast("double") * _scale(F.col("s"), F.col("m"), F.col("kappa")))
 
 
@@ -345,7 +283,8 @@ def triangle_stream(spark: SparkSession, tables_dir: str, M: int = 5000, seed: i
             _mark_version(spark, out_dir, bid)
         effective = spark.read.parquet(f"{out_dir}/effective/batch_id={bid}")
         applied = spark.read.parquet(f"{out_dir}/applied_ops/batch_id={bid}")
-        update_sampler(effective, applied, bid, out_dir, M, seed)
+        live = spark.read.parquet(f"{out_dir}/live/v={bid}")
+        update_sampler(effective, applied, live, bid, out_dir, M, seed)
         state = spark.read.parquet(f"{out_dir}/sampler/state/v={bid}")
         estimates(state, M).write.mode("overwrite").parquet(f"{out_dir}/estimates/batch_id={bid}")
 

@@ -77,3 +77,11 @@ def test_triangle_stream(spark, sf001, scratch, M):
             assert r["estimate"] == pytest.approx(exact.get(r["graph_id"], 0))
     # published once per micro-batch
     assert spark.read.parquet(f"{scratch}/o/estimates").select("batch_id").distinct().count() == 3
+
+
+def test_triangle_stream_equals_the_estimate_of_the_whole_stream(spark, sf001, scratch):
+    """Batches carry the counts on, so the last sample is the one drawn from the finished stream."""
+    _split_stream(spark, sf001, f"{scratch}/t", 3)
+    est = edges.triangle_stream(spark, f"{scratch}/t", M=200, seed=4, out_dir=f"{scratch}/o", files_per_trigger=1)
+    columns = ["graph_id", "s", "m", "tau", "kappa", "estimate"]
+    assert _rows(est.select(*columns)) == _rows(streams.triangle_estimate(spark, sf001, M=200, seed=4).select(*columns))
