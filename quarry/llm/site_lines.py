@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import broadcast_if_small, stored
 from quarry.session import read_table
 
-#: What isn't text at all, and what begins a new line.
-UNSEEN = r"(?s)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
-LINE_BREAKS = r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|option|p|pre|section|select|table|td|th|title|tr|ul)\b[^>]*>"
+#: What isn't text at all, and what begins a new line. Tag names have no case.
+UNSEEN = r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>"
+LINE_BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|option|p|pre|section|select|table|td|th|title|tr|ul)\b[^>]*>"
 
 
 def text_lines(html: Column) -> Column:
