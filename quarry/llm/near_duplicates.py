@@ -37,8 +37,8 @@ HASH_BITS = 40
 _RANDOM = np.random.default_rng(20)
 BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, np.uint64)
 BAND_FACTORS = _RANDOM.integers(1, 2**63, ROWS, np.uint64) | np.uint64(1)
-#: In row i, the order in which other buckets lend their value to bucket i if it is empty.
-LENDERS = np.argsort(np.argsort(_RANDOM.random((REGISTERS, REGISTERS)), axis=1), axis=1).astype(np.int16)
+#: In row i, the order in which buckets give their value to bucket i: itself first, then others if it is empty.
+LENDERS = np.argsort(np.argsort(_RANDOM.random((REGISTERS, REGISTERS)) - np.eye(REGISTERS), axis=1), axis=1).astype(np.int16)
 BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 BASE = 0x9E3779B97F4A7C15
 
