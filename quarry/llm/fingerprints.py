@@ -24,8 +24,8 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 SAMPLES = 128
-#: Words whose samples a process remembers, 1 kB each.
-REMEMBERED = 1 << 16
+#: Words whose samples a process remembers, half a kB each.
+REMEMBERED = 1 << 17
 _RANDOM = np.random.default_rng(11)
 SALTS = _RANDOM.integers(0, 2**32, SAMPLES, np.uint32)
 FACTORS = _RANDOM.integers(0, 2**31, 4, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -63,7 +63,7 @@ def weighted_samples(words: list[tuple[bytes, int]]) -> np.ndarray:
     level = np.floor(log_weight / step + shift)
     order = LOG_LUCK.take(bits >> 14, mode="clip") - step * (level - shift + 1)
     name = (bits ^ (level.astype(np.int32).view(np.uint32) * FACTORS[3])) & 0xFFFF
-    return ((order + 64) * (1 << 24)).astype(np.int64) << 16 | name
+    return ((order + 40) * np.float32(1 << 10)).astype(np.uint32) << 16 | name
 
 
 class SampledWords:
@@ -71,7 +71,7 @@ class SampledWords:
 
     def __init__(self) -> None:
         self.rows: dict[tuple[bytes, int], int] = {}
-        self.numbers = np.empty((REMEMBERED, SAMPLES), np.int64)
+        self.numbers = np.empty((REMEMBERED, SAMPLES), np.uint32)
 
     def smallest(self, words: list[tuple[bytes, int]]) -> np.ndarray:
         """The smallest number of each sample over at most ``REMEMBERED`` words."""
@@ -83,7 +83,7 @@ class SampledWords:
             start = len(self.rows)
             self.numbers[start : start + len(new)] = weighted_samples(new)
             self.rows.update(zip(new, range(start, start + len(new))))
-        return self.numbers[[self.rows[word] for word in words]].min(axis=0)
+        return self.numbers.take([self.rows[word] for word in words], axis=0).min(axis=0)
 
 
 sampled_words = lru_cache(1)(SampledWords)
@@ -92,7 +92,7 @@ sampled_words = lru_cache(1)(SampledWords)
 def fingerprint_text(text: str | None) -> str:
     """The samples as four hexadecimal digits each; zeros for a text without words."""
     words = list(Counter((text or "").encode().lower().split()).items())
-    smallest = np.full(SAMPLES, 2**62, np.int64)
+    smallest = np.full(SAMPLES, 0xFFFF0000, np.uint32)
     for start in range(0, len(words), 256):
         smallest = np.minimum(smallest, sampled_words().smallest(words[start : start + 256]))
     return (smallest & 0xFFFF).astype(">u2").tobytes().hex()
@@ -108,7 +108,7 @@ def fingerprints(*texts: Column | str) -> Column:
 
     @pandas_udf("array<string>")
     def found(*columns: pd.Series) -> pd.Series:
-        known = {text: fingerprint_text(text) for text in dict.fromkeys(chain(*columns))}
+        known = {text: fingerprint_text(text) for text in dict.fromkeys(chain(*zip(*columns)))}
         return pd.Series([[known[text] for text in row] for row in zip(*columns)])
 
     return found(*texts)
