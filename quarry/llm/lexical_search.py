@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from quarry.session import read_table
 #: Letters in lower case, digits and all bytes above ASCII stand for themselves, the rest for a blank.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 #: Block maxima are multiples of this, rounded up, so that they fit in 16 bits.
-UNIT = 1 << 18
+UNIT = 1 << 19
 CODE_BITS = 16
 DOCS_PER_RUN = 8192
 BLOCK_DOCS = 256
@@ -124,42 +125,40 @@ def posting_blocks(vectors: DataFrame, scoring: Scoring) -> DataFrame:
 
     Documents are dealt out in runs of similar ones, and each run's part of a
     posting list is cut into blocks of at most ``BLOCK_DOCS``. ``maxima`` has the
-    largest impact in the block for each term in ``others``.
+    largest impact in the block for each term marked in the bits of ``others``,
+    as packed 16-bit numbers.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = len(scoring.weights)
-        maxima, docs, full = np.zeros((size, size), np.uint16), {}, []
-
-        def closed(term: int) -> tuple:
-            others = np.flatnonzero(maxima[term])
-            row = term, docs.pop(term), others, maxima[term, others].astype(np.int32)
-            maxima[term] = 0
-            return row
+    def blocks(impacts: np.ndarray, doc_ids: list[int]) -> Iterator[pd.DataFrame]:
+        by_term, row = np.nonzero(impacts.T)
+        ends = np.searchsorted(by_term, np.arange(len(scoring.weights) + 1)).tolist()
+        cuts = [(term, at, min(at + BLOCK_DOCS, end)) for term, (start, end) in enumerate(pairwise(ends)) for at in range(start, end, BLOCK_DOCS)]
+        ids = np.array(doc_ids)
+        for start in range(0, len(cuts), 256):
+            found = []
+            for term, first, last in cuts[start : start + 256]:
+                maxima = impacts[row[first:last]].max(axis=0)
+                found.append((term, ids[row[first:last]], np.packbits(maxima > 0).tobytes(), maxima[maxima > 0].astype("<u2").tobytes()))
+            yield pd.DataFrame(found, columns=["term", "docs", "others", "maxima"])
 
-        table = lambda rows: pd.DataFrame(rows, columns=["term", "docs", "others", "maxima"])
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        impacts, doc_ids = np.zeros((DOCS_PER_RUN, len(scoring.weights)), np.uint16), []
         for batch in batches:
             for doc_id, n, terms, counts in zip(batch["doc_id"], batch["n"], batch["terms"], batch["counts"]):
-                square = np.ix_(terms, terms)
-                maxima[square] = np.maximum(maxima[square], (-(-scoring.impacts(n, terms, counts) // UNIT)).astype(np.uint16))
-                for term in terms.tolist():
-                    docs.setdefault(term, []).append(doc_id)
-                    if len(docs[term]) == BLOCK_DOCS:
-                        full.append(closed(term))
-            if full:
-                yield table(full)
-                full = []
-        open_terms = list(docs)
-        for start in range(0, len(open_terms), 256):
-            yield table([closed(term) for term in open_terms[start : start + 256]])
-
-    found = vectors.where("size(terms) > 0").withColumn("code", direction(scoring))
+                impacts[len(doc_ids), terms] = -(-scoring.impacts(n, terms, counts) // UNIT)
+                doc_ids.append(doc_id)
+                if len(doc_ids) == DOCS_PER_RUN:
+                    yield from blocks(impacts, doc_ids)
+                    impacts[:], doc_ids = 0, []
+        yield from blocks(impacts[: len(doc_ids)], doc_ids)
+
+    found = stored(vectors.where("size(terms) > 0").withColumn("code", direction(scoring)), "search-directions")
     runs = found.repartitionByRange(1 + found.count() // DOCS_PER_RUN, "code", "doc_id").sortWithinPartitions("code", "doc_id")
-    return runs.select("doc_id", "n", "terms", "counts").mapInPandas(cut, "term int, docs array<long>, others array<int>, maxima array<int>")
+    return runs.select("doc_id", "n", "terms", "counts").mapInPandas(cut, "term int, docs array<long>, others binary, maxima binary")
 
 
-def block_bounds(items: Items, scoring: Scoring) -> Column:
-    """For a block, an array of the items with its term and a bound on their scores in it."""
+def block_bounds(items: Items, scoring: Scoring, least: dict[int, int]) -> Column:
+    """For a block, which items with its term may have a score in it as high as ``least``, and bounds on their scores."""
     rank = np.argsort(np.argsort(-scoring.weights, kind="stable"))
     wanted: dict[int, list[tuple[int, list[int], list[int]]]] = {}
     for item, counts in enumerate(items.counts):
@@ -168,7 +167,8 @@ def block_bounds(items: Items, scoring: Scoring) -> Column:
             wanted.setdefault(term, []).append((item, rest, [counts[t] for t in rest]))
     sums = {
         term: (
-            [item for item, _, _ in rows],
+            np.array([item for item, _, _ in rows], np.int32),
+            np.array([least.get(item, 1) for item, _, _ in rows]),
             np.concatenate([rest for _, rest, _ in rows]),
             np.concatenate([times for _, _, times in rows]),
             np.cumsum([0] + [len(rest) for _, rest, _ in rows[:-1]]),
@@ -176,37 +176,40 @@ def block_bounds(items: Items, scoring: Scoring) -> Column:
         for term, rows in wanted.items()
     }
 
-    @pandas_udf("array<struct<item:int,bound:long>>")
-    def bounds(terms: pd.Series, others: pd.Series, maxima: pd.Series) -> pd.Series:
+    @pandas_udf("items array<int>, bounds array<long>")
+    def bounds(terms: pd.Series, others: pd.Series, maxima: pd.Series) -> pd.DataFrame:
         found, dense = [], np.zeros(len(rank), np.int64)
         for term, at, most in zip(terms, others, maxima):
-            dense[at] = most
-            of, rest, times, starts = sums[term]
-            found.append([{"item": i, "bound": b} for i, b in zip(of, (np.add.reduceat(dense[rest] * times, starts) * UNIT).tolist())])
+            at = np.unpackbits(np.frombuffer(at, np.uint8), count=len(dense)).view(bool)
+            dense[at] = np.frombuffer(most, "<u2")
+            of, needed, rest, times, starts = sums[term]
+            highest = np.add.reduceat(dense[rest] * times, starts) * UNIT
+            found.append((of[highest >= needed], highest[highest >= needed]))
             dense[at] = 0
-        return pd.Series(found)
+        return pd.DataFrame(found, columns=["items", "bounds"])
 
     return bounds("term", "others", "maxima")
 
 
 def score(candidates: DataFrame, vectors: DataFrame, items: Items, scoring: Scoring) -> DataFrame:
-    """(item, doc_id, score) for candidates (item, doc_id), repeats allowed, with a score above 0."""
+    """(item, doc_id, score) above 0 for candidates (items, docs), each row an array of items for an array of documents."""
     terms = [np.array(list(counts), np.int64) for counts in items.counts]
     times = [np.array(list(counts.values()), np.int64) for counts in items.counts]
 
-    @pandas_udf("array<long>")
-    def scores(n: pd.Series, has: pd.Series, counts: pd.Series, wanted: pd.Series) -> pd.Series:
+    @pandas_udf("items array<int>, scores array<long>")
+    def scores(n: pd.Series, has: pd.Series, counts: pd.Series, wanted: pd.Series) -> pd.DataFrame:
         found, dense = [], np.zeros(len(scoring.weights), np.int64)
-        for row in zip(n, has, counts, wanted):
-            dense[row[1]] = scoring.impacts(*row[:3])
-            found.append([int(dense[terms[i]] @ times[i]) for i in row[3]])
-            dense[row[1]] = 0
-        return pd.Series(found)
+        for *vector, lists in zip(n, has, counts, wanted):
+            dense[vector[1]] = scoring.impacts(*vector)
+            some = np.unique(np.concatenate(lists))
+            found.append((some, np.array([dense[terms[i]] @ times[i] for i in some])))
+            dense[vector[1]] = 0
+        return pd.DataFrame(found, columns=["items", "scores"])
 
-    by_doc = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("wanted"))
-    scored = vectors.join(by_doc, "doc_id").select("doc_id", "wanted", scores("n", "terms", "counts", "wanted").alias("scores"))
-    rows = scored.select("doc_id", F.explode(F.arrays_zip(F.col("wanted").alias("item"), F.col("scores").alias("score"))).alias("s"))
-    return rows.select("s.item", "doc_id", "s.score").where("score > 0")
+    by_doc = candidates.select("items", F.explode("docs").alias("doc_id")).groupBy("doc_id").agg(F.collect_list("items").alias("wanted"))
+    scored = vectors.join(by_doc, "doc_id").select("doc_id", scores("n", "terms", "counts", "wanted").alias("s"))
+    pairs = F.arrays_zip(F.col("s.items").alias("item"), F.col("s.scores").alias("score"))
+    return scored.select("doc_id", F.explode(pairs).alias("s")).select("s.item", "doc_id", "s.score").where("score > 0")
 
 
 def best(rows: DataFrame, by: list[Column], top: int) -> DataFrame:
@@ -232,14 +235,15 @@ def search(documents: DataFrame, items: DataFrame, top: int = 10, max_terms: int
         vectors = stored(documents.select("doc_id", count_terms("text", batch.numbers).alias("v")).select("doc_id", "v.*"), "search-vectors")
         scoring = corpus_scoring(vectors, len(batch.numbers))
         vectors = vectors.where("doc_id is not null")
-        blocks = stored(posting_blocks(vectors, scoring), "search-blocks")
-        bounded = blocks.select("docs", F.explode(block_bounds(batch, scoring)).alias("b")).select("b.*", "docs")
-        pairs = lambda rows: rows.select("item", F.explode("docs").alias("doc_id"))
-        promising = best(bounded, [F.desc("bound"), F.col("docs")], first_blocks)
-        tenth = best(score(pairs(promising), vectors, batch, scoring), [F.desc("score")], top).where(F.col("rank") == top)
-        least = {row.item: row.score for row in tenth.collect()}
-        reached = F.col("bound") >= F.get(F.lit([least.get(i, 1) for i in range(len(batch.ids))]), "item")
-        ranked = best(score(pairs(bounded.where(reached)), vectors, batch, scoring), [F.desc("score"), F.col("doc_id")], top)
+        blocks = stored(posting_blocks(vectors, scoring).withColumn("block", F.monotonically_increasing_id()), "search-blocks")
+        within = lambda least: blocks.select("block", "docs", block_bounds(batch, scoring, least).alias("b")).where("size(b.items) > 0")
+        bounded = within({}).select("block", F.explode(F.arrays_zip(F.col("b.items").alias("item"), F.col("b.bounds").alias("bound"))).alias("b"))
+        promising = best(bounded.select("block", "b.*"), [F.desc("bound"), F.col("block")], first_blocks)
+        promising = promising.groupBy("block").agg(F.collect_list("item").alias("items"))
+        first = score(blocks.join(F.broadcast(promising), "block"), vectors, batch, scoring)
+        least = {row.item: row.score for row in best(first, [F.desc("score")], top).where(F.col("rank") == top).collect()}
+        rest = within(least).select("docs", "b.items")
+        ranked = best(score(rest, vectors, batch, scoring), [F.desc("score"), F.col("doc_id")], top)
         names = spark.createDataFrame(list(enumerate(batch.ids)), f"item int, item_id {key}")
         found.append(ranked.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score"))
     return reduce(DataFrame.unionByName, found)
