@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash, seeded_uniform
+from quarry.session import cut_lineage
 from quarry.sources.edge_stream import ADD, DELETE
 
 EDGE = ["graph_id", "u", "v"]
@@ -225,9 +226,12 @@ def list_triangles(edges: DataFrame) -> DataFrame:
     return closed_wedges(oriented_edges(edges).persist())
 
 
-def oriented_edges(edges: DataFrame) -> DataFrame:
-    """(graph_id, src, dst, ddst): every edge from its lower (degree, id) end to the higher one, with that one's degree."""
-    e = edges.select(*EDGE)
+def oriented_edges(edges: DataFrame, *others: str) -> DataFrame:
+    """(graph_id, src, dst, ddst): every edge from its lower (degree, id) end to the higher one, with that one's degree.
+
+    Columns named in ``others`` are kept. An edge with several rows counts as often for the degrees.
+    """
+    e = edges.select(*EDGE, *others)
     deg = degrees(e)
     du = deg.select("graph_id", F.col("vertex").alias("u"), F.col("degree").alias("du"))
     dv = deg.select("graph_id", F.col("vertex").alias("v"), F.col("degree").alias("dv"))
@@ -240,6 +244,7 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
             F.when(lower_u, F.col("u")).otherwise(F.col("v")).alias("src"),
             F.when(lower_u, F.col("v")).otherwise(F.col("u")).alias("dst"),
             F.when(lower_u, F.col("dv")).otherwise(F.col("du")).alias("ddst"),
+            *others,
         )
     )
 
@@ -305,6 +310,55 @@ def triangle_count(clean: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------
+# triangles over time
+# --------------------------------------------------------------------------
+
+def edge_lives(effective: DataFrame) -> DataFrame:
+    """(graph_id, u, v, start, end): from each effective add to the delete that ends it, or to the largest number."""
+    following = F.lead("seq").over(Window.partitionBy(*EDGE).orderBy("seq"))
+    lives = effective.withColumn("end", F.coalesce(following, F.lit(2**63 - 1)))
+    return lives.where(F.col("op") == ADD).select(*EDGE, F.col("seq").alias("start"), "end")
+
+
+def _common_life(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join of rows whose lives overlap, with the time that they share."""
+    other = right.withColumnsRenamed({"start": "_start", "end": "_end"})
+    start, end = F.greatest("start", "_start"), F.least("end", "_end")
+    return left.join(other, keys).where(start < end).withColumns({"start": start, "end": end}).drop("_start", "_end")
+
+
+def triangle_lives(lives: DataFrame) -> DataFrame:
+    """(graph_id, start, end): the time in which all three edges of a triangle live, once per such time.
+
+    Lives of one edge never overlap, so a triangle has at most as many lives as
+    its edges have together.
+    """
+    edges = cut_lineage(oriented_edges(lives, "start", "end"))
+    ends = lambda name: edges.select("graph_id", "src", F.struct("ddst", "dst").alias(name), "start", "end")
+    wedges = _common_life(ends("y"), ends("z"), ["graph_id", "src"]).where(F.col("y") < F.col("z"))
+    wedges = wedges.select("graph_id", F.col("y.dst").alias("src"), F.col("z.dst").alias("dst"), "start", "end")
+    return _common_life(wedges, edges.drop("ddst"), ["graph_id", "src", "dst"]).select("graph_id", "start", "end")
+
+
+def triangle_timeline(clean: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """(graph_id, seq, op, change, triangles) after every effective op.
+
+    An op changes the count by the triangles whose common life starts or ends
+    with it; a prefix scan adds the changes up.
+    """
+    effective = cut_lineage(replay(clean).where("effective").select("seq", *EDGE, "op"))
+    moments = F.explode(F.array(
+        F.struct(F.col("start").alias("seq"), F.lit(1).cast("bigint").alias("change")),
+        F.struct(F.col("end").alias("seq"), F.lit(-1).cast("bigint").alias("change")),
+    )).alias("m")
+    changes = triangle_lives(edge_lives(effective)).select("graph_id", moments).groupBy("graph_id", "m.seq").agg(F.sum("m.change").alias("x"))
+    steps = effective.select("graph_id", "seq", "op").join(changes, ["graph_id", "seq"], "left").fillna(0, ["x"])
+    return prefix_walk(steps, "graph_id", chunk).select(
+        "graph_id", "seq", "op", F.col("x").alias("change"), F.col("live").cast("bigint").alias("triangles")
+    )
+
+
 def _scale(s: Column, m: Column, kappa: Column) -> Column:
     """kappa^-1 * s(s-1)(s-2) / (m(m-1)(m-2)); 0 when m < 3 or kappa = 0."""
     sd, md = s.cast("double"), m.cast("double")

@@ -39,6 +39,11 @@ def local_triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tri.local_triangle_counts(tri.live_edges(_clean(spark, tables_dir)))
 
 
+def triangle_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of triangles of each graph after every effective op, and how the op changed it."""
+    return tri.triangle_timeline(_clean(spark, tables_dir))
+
+
 def uncompensated_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live count and uncompensated deletions after every effective op."""
     return tri.uncompensated_deletes(_clean(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
@@ -13,6 +13,12 @@ def file_name(path_col: str = "path"):
     return F.substring_index(F.col(path_col), "/", -1)
 
 
+def file_path() -> Column:
+    """The decoded path of the file that a row was read from."""
+    # Spark reports paths percent-encoded; a plus sign stands for itself there
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def read_text_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Read every file of a folder as one row: (doc_id, path, content).
 
@@ -25,8 +31,7 @@ def read_text_folder(spark: SparkSession, folder: str, recursive: bool = True) -
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     df = reader.text(folder)
-    # Spark reports paths percent-encoded; a plus sign stands for itself there
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = file_path()
     return df.select(
         seeded_hash(0, path).alias("doc_id"),
         path.alias("path"),
