@@ -74,6 +74,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and read it back.
+
+    Like ``cut_lineage``, but Spark knows the size of the result and can
+    broadcast it when it is small.
+    """
+    path = run_dir(df.sparkSession, job) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
