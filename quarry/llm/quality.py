@@ -137,19 +137,25 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
-def language_references(measured: DataFrame, n_common: int) -> References:
+def language_references(measured: DataFrame, n_common: int, min_documents: int = 10, min_words: int = 1000) -> References:
     """Histograms of character classes and common words per labelled language and script.
 
+    A reference needs ``min_documents`` documents with ``min_words`` words
+    together, so that a few mislabelled texts don't make one.
+
     ``measured`` has columns lang and m, with counts of ``n_common`` words. The
     driver gets one number for each of them, language and script.
     """
     sound = measured.where(~F.col("lang").isin(*NO_LANGUAGE) & ~base_failed(F.col("m")))
-    counts = F.posexplode(F.concat("m.char_counts", "m.word_counts")).alias("bin", "n")
+    counts = F.posexplode(F.concat("m.char_counts", "m.word_counts", F.array(F.lit(1).cast("long")))).alias("bin", "n")
     table: dict[tuple[str, str], np.ndarray] = {}
     by_bin = sound.select("lang", "m.script", counts).where("n > 0").groupBy("lang", "script", "bin").agg(F.sum("n").alias("n"))
     for row in by_bin.collect():
-        table.setdefault((row.lang, row.script), np.zeros(7 + n_common + 1))[row.bin] = row.n
-    return {key: (counts[:7], counts[7:]) for key, counts in sorted(table.items())}
+        table.setdefault((row.lang, row.script), np.zeros(7 + n_common + 2))[row.bin] = row.n
+    return {
+        key: (counts[:7], counts[7:-1]) for key, counts in sorted(table.items())
+        if counts[-1] >= min_documents and counts[7:-1].sum() >= min_words
+    }
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:

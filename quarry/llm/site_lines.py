@@ -26,7 +26,7 @@ LINE_BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|
 def text_lines(html: Column) -> Column:
     """The visible lines of a page, trimmed, without empty ones; character references stay as they are."""
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, UNSEEN, ""), LINE_BREAKS, "\n"), "<[^>]*>", "")
-    return F.array_remove(F.split(F.trim(text), r"\s*\n\s*"), "")
+    return F.array_remove(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r"))), "")
 
 
 def line_hashes(lines: Column) -> Column:
