@@ -202,13 +202,33 @@ def lifted(met: DataFrame, times: int = 3) -> DataFrame:
     return met
 
 
+def sharing_prefixes(private: DataFrame, percent: int) -> DataFrame:
+    """The rows (node, centre, component, inside, n, shingle) on which similar nodes of different components must meet.
+
+    A shingle that only one component has can't be shared with another; of the
+    others a node has ``shareable``. To be similar to any node, it must share at
+    least ``needed`` of them, so one of its ``shareable - needed + 1`` rarest is
+    among those that the other node keeps too.
+    """
+    shared = private.groupBy("centre", "shingle").agg(F.count("*").alias("n_nodes"), F.min("component").alias("first"), F.max("component").alias("last"))
+    useful = private.join(shared.where("first < last").select("centre", "shingle", "n_nodes"), ["centre", "shingle"])
+    own = Window.partitionBy("node", "centre")
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("inside"))
+    return (
+        useful.withColumn("shareable", F.count("*").over(own))
+        .withColumn("place", F.row_number().over(own.orderBy("n_nodes", "shingle")))
+        .where(F.col("place") <= F.col("shareable") - needed + 1)
+        .drop("place", "n_nodes")
+    )
+
+
 def pairs_apart(mixed_buckets: DataFrame, profiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may still be similar.
 
     Two members of a bucket that were compared with the same centre have, within
     it, at most as much in common as the smaller of their shares of it. If that
-    is too little, they can only be similar if they share a shingle that the
-    centre lacks, and a join on such shingles finds them.
+    is too little, they can only be similar if they share shingles that the
+    centre lacks, and a join on the rarest of these finds them.
     """
     known = stored(mixed_buckets.select("bucket", "node", "component").join(profiles, "node", "left"), "bucket-profiles")
     side = lambda table, name: table.select(*[F.col(c).alias(name if c == "node" else c if c in ("bucket", "shingle") else f"{c}_{name}") for c in table.columns])
@@ -224,11 +244,11 @@ def pairs_apart(mixed_buckets: DataFrame, profiles: DataFrame, sets: DataFrame,
     private = both_sets.select(
         F.col("b").alias("node"), F.col("a").alias("centre"), *own, F.explode(pandas_udf(_private, "array<long>")("hashes_a", "hashes_b")).alias("shingle")
     )
-    private = stored(private, "private-shingles")
-    left, right = side(private, "a"), side(private, "b")
+    prefixes = stored(sharing_prefixes(stored(private, "private-shingles"), percent), "private-prefixes")
+    left, right = side(prefixes, "a"), side(prefixes, "b")
     same = (left["shingle"] == right["shingle"]) & (F.col("centre_a") == F.col("centre_b"))
-    shared = left.join(right, same & apart).groupBy("a", "b", "n_a", "n_b", inside.alias("inside")).agg(F.count("*").alias("n"))
-    close = shared.where(similar(F.col("inside") + F.col("n"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    enough = similar(inside + F.least("shareable_a", "shareable_b"), F.col("n_a"), F.col("n_b"), percent)
+    close = left.join(right, same & apart & enough).select("a", "b")
     return in_bucket.union(close).distinct()
 
 
