@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash, seeded_uniform
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, written
 from quarry.sources.edge_stream import ADD, DELETE
 
 EDGE = ["graph_id", "u", "v"]
@@ -372,13 +372,14 @@ def triangle_estimates(clean: DataFrame, M: int = 5000, seed: int = 1) -> tuple[
     Returns ``(per_graph, per_vertex)``: per graph (graph_id, s, m, tau,
     kappa, estimate); per vertex (graph_id, vertex, tau, estimate).
     """
-    kap = sample_size_kappa(clean, M).select("graph_id", "s", "kappa")
-    sample = edge_sample(clean, M, seed).persist()
-    tri = list_triangles(sample).persist()
+    clean = written(clean, "clean-ops")
+    kap = written(sample_size_kappa(clean, M), "sample-sizes")
+    sample = written(bounded_sample(live_edges(clean), kap, seed), "edge-sample")
+    tri = written(closed_wedges(written(oriented_edges(sample), "oriented-edges")), "sample-triangles")
     m = sample.groupBy("graph_id").agg(F.count(F.lit(1)).alias("m"))
     tau = tri.groupBy("graph_id").agg(F.count(F.lit(1)).alias("tau"))
     per_graph = (
-        kap.join(m, "graph_id", "left")
+        kap.select("graph_id", "s", "kappa").join(m, "graph_id", "left")
         .join(tau, "graph_id", "left")
         .select(
             "graph_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import partition as part
 from quarry.operators.cooling import exponential_temperatures, linear_temperatures
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, written
 from quarry.sources.graphs import parse_adjacency, parse_labels, adjacency_headers
 from quarry.sources.run_log import parse_run_log, run_parameters
 
@@ -161,6 +161,12 @@ def swap_matching(spark: SparkSession, tables_dir: str, T: float = 2.0, alpha: f
     )
 
 
+def partition_step(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 0) -> DataFrame:
+    """One round of colour swaps over all vertices, from ROUND_ROBIN colours."""
+    vertices = written(_vertices(spark, tables_dir), "vertices")
+    return part.swap_round(vertices, part.init_round_robin(vertices, k), seed)
+
+
 def run_history_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed per-round rows of the run history files; malformed lines written as rejects."""
     out_dir = out_dir or run_dir(spark, "run_history_ingest")
