@@ -47,9 +47,10 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors (for example on HDFS or object storage)"
         )
-    root = tempfile.mkdtemp(prefix="quarry-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+    return sc.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
