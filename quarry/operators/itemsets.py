@@ -1,21 +1,28 @@
 """Frequent itemsets (level-wise A-Priori) and association rules.
 
 Baskets are rows ``(basket_id, items)`` with ``items`` a sorted array of
-distinct item strings. Every level is one shuffle: k-subsets are generated
-inside each basket row (no join), restricted to items of the previous
-level and to candidates whose (k-1)-subsets are all frequent, then counted
-with a map-side partial aggregation. Each level is checkpointed so the plan
-does not grow with K.
+distinct item strings. For counting, items become numbers, rare ones first, and
+only items of the previous level are kept. A basket then goes to the groups of
+its items, each time with the more frequent items after that one, and every
+group counts the sets that begin with its item. So the shuffle carries parts of
+baskets, never their combinations, of which long baskets have millions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.operators.ranks import ranked
+from quarry.session import cut_lineage, written
+
+#: Item pairs that a counting step lists at once.
+_PAIRS_AT_ONCE = 1 << 22
 
 
 def k_combinations(baskets: DataFrame, k: int, items_col: str = "items") -> DataFrame:
@@ -47,54 +54,84 @@ def item_support(baskets: DataFrame) -> DataFrame:
     )
 
 
-def restrict_items(baskets: DataFrame, allowed: DataFrame) -> DataFrame:
-    """Keep only items listed in ``allowed(item)``; drop baskets left empty.
-
-    A semi-join on the exploded items followed by a regroup per basket; the
-    join strategy (broadcast or shuffle) is chosen by Spark from the size of
-    ``allowed`` at run time.
-    """
-    long = baskets.select("basket_id", F.explode("items").alias("item"))
-    kept = long.join(allowed.select("item").distinct(), "item", "left_semi")
-    return kept.groupBy("basket_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
-
-
-def candidate_itemsets(prev: DataFrame, k: int) -> DataFrame:
-    """A-Priori candidates of size k >= 3 from frequent (k-1)-itemsets ``prev(itemset)``.
-
-    Two (k-1)-sets sharing their first k-2 items join into a k-set, which is
-    kept when every one of its (k-1)-subsets is frequent.
-    """
-    p = prev.select("itemset")
-    a = p.select(F.slice("itemset", 1, k - 2).alias("head"), F.element_at("itemset", -1).alias("x"))
-    b = p.select(F.slice("itemset", 1, k - 2).alias("head"), F.element_at("itemset", -1).alias("y"))
-    joined = a.join(b, "head").where(F.col("x") < F.col("y")).select(
-        F.concat("head", F.array("x", "y")).alias("itemset")
-    )
-    # all (k-1)-subsets must be frequent: drop one position at a time
-    subs = joined.select(
-        "itemset",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.lit(k)),
-                lambda i: F.filter("itemset", lambda _x, j: j + 1 != i),
-            )
-        ).alias("sub"),
-    )
-    ok = subs.join(p.withColumnRenamed("itemset", "sub"), "sub", "left_semi")
-    return ok.groupBy("itemset").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == k).select("itemset")
-
-
-def count_itemsets(baskets: DataFrame, k: int, candidates: DataFrame | None = None) -> DataFrame:
-    """(itemset, support) of every k-subset present in the baskets.
-
-    With ``candidates``, only those sets are counted (semi-join before the
-    aggregation, so the shuffle carries only candidate occurrences).
-    """
-    combos = k_combinations(baskets, k)
-    if candidates is not None:
-        combos = combos.join(candidates.select("itemset"), "itemset", "left_semi")
-    return combos.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+def item_numbers(support: DataFrame) -> DataFrame:
+    """(item, number) of the rows (item, support): from 1, the rarest item first."""
+    return written(ranked(support.withColumn("all", F.lit(0)), "all", ["support", "item"]).select("item", F.col("position").alias("number")), "item-numbers")
+
+
+def numbered_baskets(baskets: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(numbers): the ascending numbers of each basket's items that have one, if there are two or more."""
+    held = baskets.where(F.size("items") > 1).select("basket_id", F.explode("items").alias("item")).join(numbers, "item")
+    grouped = held.groupBy("basket_id").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    return written(grouped.where(F.size("numbers") > 1).select("numbers"), "numbered-baskets")
+
+
+def _pairs(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each pair of values of the same row as one integer, where ``ends`` gives for each value the end of its row."""
+    first, left, codes = np.arange(len(values)), values << 32, [np.zeros(0, np.int64)]
+    for apart in range(1, len(values)):
+        first = first[first + apart < ends[first]]
+        if not len(first):
+            break
+        codes.append(left[first] | values[first + apart])
+    return np.concatenate(codes)
+
+
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and the sums of their counts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    return codes[first], np.add.reduceat(counts[order], first)
+
+
+def _pair_counter(heads: list[str], min_support: int):
+    """A function that counts the pairs of the arrays ``rest`` of one group and gives the frequent ones."""
+
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            rest = batch.column("rest")
+            values, sizes = rest.flatten().to_numpy(), rest.value_lengths().to_numpy().astype(np.int64)
+            ends = np.repeat(np.cumsum(sizes), sizes)
+            # cut between rows, so that few pairs are listed at once
+            before = np.cumsum(sizes * (sizes - 1) // 2)
+            cuts = np.unique(np.searchsorted(before, np.arange(_PAIRS_AT_ONCE, before[-1], _PAIRS_AT_ONCE)))
+            stops = np.r_[0, np.cumsum(sizes)[cuts], len(values)]
+            for start, stop in zip(stops[:-1], stops[1:]):
+                found, n = np.unique(_pairs(values[start:stop], ends[start:stop] - start), return_counts=True)
+                codes, counts = _summed(np.r_[codes, found], np.r_[counts, n]) if len(codes) else (found, n)
+        frequent = counts >= min_support
+        codes, counts = codes[frequent], counts[frequent]
+        same = [pa.array(np.full(len(codes), k.as_py())) for k in key]
+        yield pa.RecordBatch.from_arrays([*same, pa.array(codes >> 32), pa.array(codes & 0xFFFFFFFF), pa.array(counts)], [*heads, "y", "z", "support"])
+
+    return count
+
+
+def count_numbered(baskets: DataFrame, k: int, min_support: int = 1) -> DataFrame:
+    """(numbers, support): the sets of ``k`` >= 2 numbers that at least ``min_support`` rows ``baskets(numbers)`` contain."""
+    rows = baskets.where(F.size("numbers") >= k).withColumnRenamed("numbers", "rest")
+    if k == 2:
+        first = rows.select("rest", F.posexplode("rest").alias("at", "x"))
+        pairs = first.select("x", F.explode(F.expr("slice(rest, at + 2, size(rest))")).alias("y"))
+        counts = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
+        return counts.select(F.array("x", "y").alias("numbers"), "support")
+    heads = [f"x{i}" for i in range(1, k - 1)]
+    for i, head in enumerate(heads):
+        rows = rows.select(*heads[:i], "rest", F.posexplode("rest").alias("at", head))
+        rows = rows.select(*heads[: i + 1], F.expr("slice(rest, at + 2, size(rest))").alias("rest")).where(F.size("rest") >= k - i - 1)
+    schema = ", ".join(f"{c} long" for c in [*heads, "y", "z", "support"])
+    counts = rows.groupBy(*heads).applyInArrow(_pair_counter(heads, min_support), schema)
+    return counts.select(F.array(*heads, "y", "z").alias("numbers"), "support")
+
+
+def named_itemsets(counts: DataFrame, numbers: DataFrame, k: int) -> DataFrame:
+    """(itemset, support): sorted arrays of items in place of the arrays of ``k`` numbers."""
+    named = counts
+    for i in range(k):
+        named = named.withColumn("number", F.col("numbers")[i]).join(numbers.withColumnRenamed("item", f"item{i}"), "number").drop("number")
+    return named.select(F.array_sort(F.array(*[f"item{i}" for i in range(k)])).alias("itemset"), "support")
 
 
 @dataclass
@@ -116,31 +153,23 @@ def frequent_itemsets(baskets: DataFrame, max_k: int, min_support: int) -> Aprio
     """Level-wise A-Priori up to ``max_k`` with absolute support >= ``min_support``.
 
     Stops at the first empty level (every higher level is empty too). Levels
-    are checkpointed; their sizes are bounded by (basket items) / min_support
-    per level, so the candidate join of a level stays small.
+    are checkpointed, so later steps don't count again.
     """
     if max_k < 1:
         raise ValueError("K must be >= 1")
     if min_support < 1:
         raise ValueError("support threshold must be >= 1")
-    l1 = cut_lineage(
-        item_support(baskets).where(F.col("support") >= min_support).select(
-            F.array("item").alias("itemset"), "support"
-        )
-    )
-    levels = [l1]
-    if l1.isEmpty():
+    support = written(item_support(baskets).where(F.col("support") >= min_support), "item-support")
+    levels = [support.select(F.array("item").alias("itemset"), "support")]
+    if support.isEmpty():
         return AprioriResult(levels, 1)
-    current = baskets
+    if max_k > 1:
+        numbers = item_numbers(support)
+        current = numbered_baskets(baskets, numbers)
     for k in range(2, max_k + 1):
-        prev = levels[-1]
-        allowed = prev.select(F.explode("itemset").alias("item")).distinct()
-        current = cut_lineage(restrict_items(current, allowed).where(F.size("items") >= k))
-        # the baskets hold frequent items only, so all their pairs are candidates
-        cands = candidate_itemsets(prev, k) if k > 2 else None
-        lk = cut_lineage(count_itemsets(current, k, cands).where(F.col("support") >= min_support))
-        levels.append(lk)
-        if lk.isEmpty():
+        found = written(count_numbered(current, k, min_support), "frequent-sets")
+        levels.append(cut_lineage(named_itemsets(found, numbers, k)))
+        if levels[-1].isEmpty():
             return AprioriResult(levels, k)
     return AprioriResult(levels, None)
 
@@ -153,16 +182,21 @@ def max_support_itemset(baskets: DataFrame, k: int, min_support: int) -> DataFra
     """
     if k < 1:
         raise ValueError("k must be >= 1")
+    first = [F.desc("support"), F.asc("itemset")]
     if k == 1:
-        pool = baskets
-    else:
-        prev = frequent_itemsets(baskets, k - 1, min_support)
-        if prev.empty_level is not None and prev.empty_level <= k - 1:
-            return baskets.sparkSession.createDataFrame([], "itemset array<string>, support bigint")
-        allowed = prev.levels[k - 2].select(F.explode("itemset").alias("item")).distinct()
-        pool = restrict_items(baskets, allowed)
-    counts = count_itemsets(pool, k)
-    return counts.orderBy(F.desc("support"), F.asc("itemset")).limit(1)
+        return item_support(baskets).select(F.array("item").alias("itemset"), "support").orderBy(*first).limit(1)
+    found = frequent_itemsets(baskets, k, min_support)
+    if found.empty_level is None:
+        return found.levels[k - 1].orderBy(*first).limit(1)
+    if found.empty_level < k:
+        return baskets.sparkSession.createDataFrame([], "itemset array<string>, support bigint")
+    # no k-set is frequent, so the best one is rarer
+    allowed = found.levels[k - 2].select(F.explode("itemset").alias("item")).distinct()
+    numbers = item_numbers(item_support(baskets).join(allowed, "item", "left_semi"))
+    counts = count_numbered(numbered_baskets(baskets, numbers), k)
+    most = counts.agg(F.max("support")).first()[0]
+    best = counts.where(F.col("support") == F.lit(most).cast("long"))
+    return named_itemsets(best, numbers, k).orderBy(*first).limit(1)
 
 
 def rule_splits(itemsets: DataFrame) -> DataFrame:
