@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import run_dir
+from quarry.session import bound_batches, run_dir
+
+__all__ = [
+    "BLANKS", "WORD", "bound_batches", "broadcast_if_small", "only_one_of_each", "stored", "whole_text",
+]
 
 #: The blanks that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]"
@@ -23,18 +27,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def bound_batches(spark: SparkSession, size: str = "4m") -> None:
-    """Have Spark hand its Python functions about ``size`` bytes of rows at a time.
-
-    A Python process needs several times the size of a batch, and each running
-    task has one. Spark's own bounds of 10,000 rows and 64 MB suit short rows,
-    not whole texts. A session that sets the option itself keeps its value.
-    """
-    option = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(option, None) is None:
-        spark.conf.set(option, size)
-
-
 def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast of ``table`` after counting its rows.
 
