@@ -15,14 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import seeded_int
 from quarry.operators.ranks import ranked
 from quarry.session import cut_lineage, written
 
 #: Item pairs that a counting step lists at once.
 _PAIRS_AT_ONCE = 1 << 22
+#: Baskets and looked-up sets that meet in one task, and the most bits (one for each item and basket) it holds unpacked.
+_BASKETS_AT_ONCE, _SETS_AT_ONCE, _BITS_AT_ONCE = 1 << 16, 1 << 16, 1 << 26
 
 
 def k_combinations(baskets: DataFrame, k: int, items_col: str = "items") -> DataFrame:
@@ -240,24 +244,58 @@ def association_rules(result: AprioriResult, size: int, min_confidence: float) -
     )
 
 
+def _set_counter(key: tuple[pa.Scalar, ...], baskets: pa.Table, sets: pa.Table) -> pa.Table:
+    """(wanted, count): how many of some baskets contain each of some sets, where that is any.
+
+    Each item has one bit a basket, so a set's baskets are the common bits of its items.
+    """
+    held, wanted = baskets["items"].combine_chunks(), sets["wanted"].combine_chunks()
+    items = pc.unique(wanted.flatten())
+    known = pc.index_in(held.flatten(), value_set=items).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
+    rows, known = rows[~np.isnan(known)], known[~np.isnan(known)].astype(np.int64)
+    numbers = pc.index_in(wanted.flatten(), value_set=items).to_numpy().astype(np.int64)
+    sizes = wanted.value_lengths().to_numpy().astype(np.int64)
+    starts, counts = np.cumsum(sizes) - sizes, np.zeros(len(sizes), np.int64)
+    width = max(64, _BITS_AT_ONCE // max(1, len(items)) // 64 * 64)
+    for first in range(0, len(held), width):
+        stop = min(first + width, len(held))
+        here = slice(*np.searchsorted(rows, [first, stop]))
+        holds = np.zeros((len(items), -(-(stop - first) // 64) * 64), bool)
+        holds[known[here], rows[here] - first] = True
+        bits = np.packbits(holds, axis=1).view(np.uint64)
+        step = max(1, _BITS_AT_ONCE // 64 // bits.shape[1])
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)
+            for some in (alike[i : i + step] for i in range(0, len(alike), step)):
+                common = bits[numbers[starts[some]]]
+                for i in range(1, size):
+                    common &= bits[numbers[starts[some] + i]]
+                counts[some] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+    found = np.flatnonzero(counts)
+    return pa.table({"wanted": wanted.take(pa.array(found)), "count": counts[found]})
+
+
 def containment_counts(baskets: DataFrame, lookups: DataFrame) -> DataFrame:
     """(set_id, baskets): how many baskets contain all items of each looked-up set.
 
-    Each distinct set is looked for only in the baskets that have its rarest
-    item. An empty set is in every basket; a set that is null or holds a null
-    has a null count.
+    Baskets and distinct sets are dealt into groups, and every group of baskets
+    meets every group of sets in one task. An empty set is in every basket; a
+    set that is null or holds a null has a null count.
     """
     items = F.array_sort(F.array_distinct("items"))
     usable = F.when(F.forall("items", lambda item: item.isNotNull()), items)
     sets = lookups.select("set_id", usable.alias("wanted"))
     distinct = sets.where(F.size("wanted") > 0).select("wanted").distinct()
-    frequency = distinct.select("wanted", F.explode("wanted").alias("item")).join(item_support(baskets), "item", "left")
-    rarest = frequency.groupBy("wanted").agg(F.min(F.struct(F.coalesce("support", F.lit(0)), "item"))["item"].alias("item"))
-    holders = baskets.select("items", F.explode("items").alias("item")).join(rarest, "item")
-    found = holders.where(F.size(F.array_except("wanted", "items")) == 0).groupBy("wanted").count()
-    total = baskets.agg(F.count("*").alias("total"))
-    n = F.when(F.size("wanted") == 0, F.col("total")).when(F.col("wanted").isNotNull(), F.coalesce("count", F.lit(0)))
-    return sets.join(found, "wanted", "left").crossJoin(F.broadcast(total)).select("set_id", n.alias("baskets"))
+    total, n_sets = baskets.count(), distinct.count()
+    rows, columns = -(-total // _BASKETS_AT_ONCE) or 1, -(-n_sets // _SETS_AT_ONCE) or 1
+    all_of = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    held = baskets.select("items", seeded_int(1, rows, "basket_id", "items").cast("int").alias("row"), all_of(columns).alias("column"))
+    dealt = distinct.select("wanted", seeded_int(1, columns, "wanted").cast("int").alias("column"), all_of(rows).alias("row"))
+    counted = held.groupBy("row", "column").cogroup(dealt.groupBy("row", "column")).applyInArrow(_set_counter, "wanted array<string>, count long")
+    found = counted.groupBy("wanted").agg(F.sum("count").alias("count"))
+    n = F.when(F.size("wanted") == 0, F.lit(total)).when(F.col("wanted").isNotNull(), F.coalesce("count", F.lit(0)))
+    return sets.join(found, "wanted", "left").select("set_id", n.cast("long").alias("baskets"))
 
 
 def recommended_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -41,3 +41,16 @@ def test_long_baskets_are_counted_in_parts(monkeypatch):
     assert np.all(out.column("x1").to_numpy() == 1)
     found = dict(zip(zip(out.column("y").to_pylist(), out.column("z").to_pylist()), out.column("support").to_pylist()))
     assert found == {c: n for c, n in _counts(rows, 2).items() if n >= 2}
+
+
+def test_sets_are_counted_in_groups_of_baskets_and_sets(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "_BASKETS_AT_ONCE", 60)
+    monkeypatch.setattr(itemsets, "_SETS_AT_ONCE", 20)
+    draw = Random(7)
+    baskets = [draw.sample("abcdefghij", draw.randint(1, 9)) for _ in range(200)]
+    sets = [draw.choices("abcdefghijk", k=draw.randint(0, 4)) for _ in range(90)] + [None, ["a", None]]
+    held = spark.createDataFrame(list(enumerate(baskets)), "basket_id long, items array<string>")
+    lookups = spark.createDataFrame(list(enumerate(sets)), "set_id long, items array<string>")
+    counts = itemsets.containment_counts(held, lookups)
+    want = {i: None if s is None or None in s else sum(set(s) <= set(b) for b in baskets) for i, s in enumerate(sets)}
+    assert {r.set_id: r.baskets for r in counts.collect()} == want
