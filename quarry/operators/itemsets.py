@@ -5,7 +5,8 @@ distinct item strings. For counting, items become numbers, rare ones first, and
 only items of the previous level are kept. A basket then goes to the groups of
 its items, each time with the more frequent items after that one, and every
 group counts the sets that begin with its item. So the shuffle carries parts of
-baskets, never their combinations, of which long baskets have millions.
+baskets, compressed, never their combinations, of which long baskets have
+millions.
 """
 
 from __future__ import annotations
@@ -113,6 +114,76 @@ def _pair_counter(heads: list[str], min_support: int):
     return count
 
 
+def _joined(batches: Iterator[pa.RecordBatch], column: str, least: int) -> Iterator[pa.RecordBatch]:
+    """The batches, put together until the arrays in ``column`` have ``least`` entries."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch.column(column).flatten())
+        if size >= least:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _rest_packer(heads: list[str]):
+    """A function that gives every item with two or more after it in its array ``rest`` to the group of that item.
+
+    The last of ``heads`` is the item, the others are columns. What a group gets
+    of many baskets is one compressed row: the lengths of the arrays, then their
+    numbers.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _joined(batches, "rest", 1 << 21):
+            rest = batch.column("rest")
+            values, sizes = rest.flatten().to_numpy(), rest.value_lengths().to_numpy().astype(np.int64)
+            after = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(values)) - 1
+            at = np.flatnonzero(after > 1)
+            if not len(at):
+                continue
+            keys = [np.repeat(batch.column(head).to_numpy(), sizes)[at] for head in heads[:-1]] + [values[at]]
+            order = np.lexsort(keys)
+            at, keys = at[order], [key[order] for key in keys]
+            cuts = np.r_[0, np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1, len(at)]
+            packed, sent, size = [], 0, 0
+            for i, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:])):
+                first, lengths = at[start:stop] + 1, after[at[start:stop]]
+                places = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+                # numbers are mostly small, so their high bytes compress to nothing when they stand together
+                numbers = np.r_[lengths, values[places]].astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+                packed.append((pa.compress(numbers, "zstd", asbytes=True), stop - start, len(numbers)))
+                size += len(packed[-1][0])
+                if size >= 1 << 24 or i == len(cuts) - 2:
+                    columns = [pa.array(key[cuts[sent : i + 1]]) for key in keys] + [pa.array(column) for column in zip(*packed)]
+                    yield pa.RecordBatch.from_arrays(columns, [*heads, "packed", "arrays", "bytes"])
+                    packed, sent, size = [], i + 1, 0
+
+    return pack
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The arrays ``rest`` of the packed rows of one group."""
+    lengths, values = [], []
+    for batch in batches:
+        for packed, arrays, size in zip(*(batch.column(c).to_pylist() for c in ("packed", "arrays", "bytes"))):
+            numbers = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+            lengths.append(numbers[:arrays])
+            values.append(numbers[arrays:])
+            if sum(map(len, values)) >= _PAIRS_AT_ONCE // 4:
+                yield _arrays(lengths, values)
+                lengths, values = [], []
+    if values:
+        yield _arrays(lengths, values)
+
+
+def _arrays(lengths: list[np.ndarray], values: list[np.ndarray]) -> pa.RecordBatch:
+    ends = np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64)
+    rest = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(values).astype(np.int64)))
+    return pa.RecordBatch.from_arrays([rest], ["rest"])
+
+
 def count_numbered(baskets: DataFrame, k: int, min_support: int = 1) -> DataFrame:
     """(numbers, support): the sets of ``k`` >= 2 numbers that at least ``min_support`` rows ``baskets(numbers)`` contain."""
     rows = baskets.where(F.size("numbers") >= k).withColumnRenamed("numbers", "rest")
@@ -122,11 +193,17 @@ def count_numbered(baskets: DataFrame, k: int, min_support: int = 1) -> DataFram
         counts = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
         return counts.select(F.array("x", "y").alias("numbers"), "support")
     heads = [f"x{i}" for i in range(1, k - 1)]
-    for i, head in enumerate(heads):
+    for i, head in enumerate(heads[:-1]):
         rows = rows.select(*heads[:i], "rest", F.posexplode("rest").alias("at", head))
         rows = rows.select(*heads[: i + 1], F.expr("slice(rest, at + 2, size(rest))").alias("rest")).where(F.size("rest") >= k - i - 1)
-    schema = ", ".join(f"{c} long" for c in [*heads, "y", "z", "support"])
-    counts = rows.groupBy(*heads).applyInArrow(_pair_counter(heads, min_support), schema)
+    keys = ", ".join(f"{head} long" for head in heads)
+    packed = rows.select(*heads[:-1], "rest").mapInArrow(_rest_packer(heads), f"{keys}, packed binary, arrays long, bytes long")
+    count = _pair_counter(heads, min_support)
+
+    def count_packed(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count(key, _unpacked(batches))
+
+    counts = packed.groupBy(*heads).applyInArrow(count_packed, f"{keys}, y long, z long, support long")
     return counts.select(F.array(*heads, "y", "z").alias("numbers"), "support")
 
 

@@ -54,3 +54,18 @@ def test_sets_are_counted_in_groups_of_baskets_and_sets(spark, monkeypatch):
     counts = itemsets.containment_counts(held, lookups)
     want = {i: None if s is None or None in s else sum(set(s) <= set(b) for b in baskets) for i, s in enumerate(sets)}
     assert {r.set_id: r.baskets for r in counts.collect()} == want
+
+
+def test_parts_of_baskets_are_packed_without_loss():
+    draw = Random(8)
+    rows = [sorted(draw.sample(range(1000), draw.randint(0, 40))) for _ in range(2000)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(rows[i : i + 500], pa.list_(pa.int64()))], ["rest"]) for i in range(0, 2000, 500)]
+    packed = pa.Table.from_batches(itemsets._rest_packer(["x1"])(iter(batches)))
+    found = []
+    for i, head in enumerate(packed["x1"].to_pylist()):
+        for batch in itemsets._unpacked(iter(packed.slice(i, 1).to_batches())):
+            found += [(head, *rest) for rest in batch.column("rest").to_pylist()]
+    want = [tuple(row[i:]) for row in rows for i in range(len(row) - 2)]
+    assert sorted(found) == sorted(want)
+    # an uncompressed number takes 8 bytes
+    assert sum(map(len, packed["packed"].to_pylist())) < 2 * sum(len(part) - 1 for part in want)
