@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as its
-from quarry.session import cut_lineage, read_table, run_dir
+from quarry.session import cut_lineage, read_table, run_dir, written
 from quarry.sources.baskets import parse_baskets
 
 
@@ -96,7 +96,7 @@ def mine_basket_rules(basket_lines: DataFrame, out_dir: str, K: int = 3, s: int
     spark = basket_lines.sparkSession
     baskets, rejects = parse_baskets(basket_lines)
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    baskets = cut_lineage(baskets)
+    baskets = written(baskets, "baskets")
     res = its.frequent_itemsets(baskets, K, int(s))
     res.all_levels().orderBy("support", "size", "itemset").write.mode("overwrite").parquet(f"{out_dir}/itemsets")
     if res.empty_level is not None:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from quarry.operators import itemsets
+from quarry.plans import itemsets as jobs
 
 
 def _counts(baskets: list[list], k: int) -> Counter:
@@ -69,3 +70,11 @@ def test_parts_of_baskets_are_packed_without_loss():
     assert sorted(found) == sorted(want)
     # an uncompressed number takes 8 bytes
     assert sum(map(len, packed["packed"].to_pylist())) < 2 * sum(len(part) - 1 for part in want)
+
+
+def test_rule_job_stores_baskets_as_a_table(spark, scratch, monkeypatch):
+    # a checkpoint would store them uncompressed
+    monkeypatch.setattr(jobs, "cut_lineage", None)
+    lines = spark.createDataFrame([(1, "a b c"), (2, "a b"), (3, " b  a "), (4, None), (5, "c")], "basket_id long, line string")
+    rules = jobs.mine_basket_rules(lines, scratch, K=2, s=2, c=0.9)
+    assert {(*r.antecedent, *r.consequent, r.support) for r in rules.collect()} == {("a", "b", 3), ("b", "a", 3)}
