@@ -40,3 +40,9 @@ def test_colours_are_joined_without_a_broadcast(spark, scratch):
     assert "BroadcastHashJoin" not in entries._jdf.queryExecution().executedPlan().toString()
     assert entries.count() == 76
     assert {(r.v, r.w, r.cv, r.cw) for r in uncounted.collect()} == {(40, 39, None, 3), (40, 1, None, 1), (39, 40, 3, None), (1, 40, 1, None)}
+
+
+def test_sample_is_the_same_whatever_the_batches(spark):
+    vertices = spark.range(1, 60).where("id % 3 != 0").select(F.lit(1).cast("bigint").alias("graph_id"), F.col("id").alias("vertex"))
+    small, large = (sorted(map(tuple, partition.uniform_vertex_sample(vertices, u=6, batch=size).collect())) for size in (2, 100))
+    assert small == large and len(small) == 40 * 6
