@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +33,40 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of sorted lines of the same file, each joined to one text; ``block`` numbers them."""
+    block = 0
+    for batch in batches:
+        names, numbers = batch.column("file_name").to_pylist(), batch.column("line_no")
+        starts = [i for i in range(len(names)) if i == 0 or names[i] != names[i - 1]]
+        for start, stop in zip(starts, [*starts[1:], len(names)]):
+            lines = batch.column("value").slice(start, stop - start).to_pylist()
+            row = [names[start]], numbers.slice(start, 1), [block], ["\n".join(lines)]
+            types = pa.string(), numbers.type, pa.int64(), pa.string()
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) if isinstance(v, list) else v for v, t in zip(row, types)], ["file_name", "line_no", "block", "value"])
+            block += 1
+
+
+def file_blocks(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, block, value): thousands of lines of a file in one row, which come in the order of line_no and block."""
+    texts = lines.select("file_name", "line_no", F.coalesce("line", F.lit("")).alias("value"))
+    in_order = texts.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    number = lines.schema["line_no"].dataType.simpleString()
+    return in_order.mapInArrow(_blocks, f"file_name string, line_no {number}, block long, value string")
+
+
 def write_named_files(lines: DataFrame, folder: str) -> None:
     """Write rows (file_name, line_no, line) as one text file per file_name, each line ended by LF.
 
-    A null line is empty. Each file is written by one task, in a folder beside
-    the others, and then moved into place under its name. An existing file of
-    that name is an error.
+    A null line is empty. Many tasks sort the lines and join them to blocks. Each
+    file is then written by one task, which has only the blocks to sort, in a
+    folder beside the others, and moved into place under its name. An existing
+    file of that name is an error.
     """
     spark = lines.sparkSession
     staged = f"{folder.rstrip('/')}/_staged-{run_dir(spark, 'files').rsplit('/', 1)[1]}"
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", F.coalesce("line", F.lit("")).alias("value")).write.partitionBy("file_name").text(staged)
+    ordered = file_blocks(lines).repartition("file_name").sortWithinPartitions("file_name", "line_no", "block")
+    ordered.select("file_name", "value").write.partitionBy("file_name").text(staged)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     files = path(staged).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     for found in files.globStatus(path(f"{staged}/file_name=*/part-*")):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import triangles as tri
 from quarry.plans import streams
-from quarry.sources.raw_files import read_numbered_lines, write_named_files
+from quarry.sources.raw_files import file_blocks, read_numbered_lines, write_named_files
 from quarry.sources.run_log import parse_run_log, write_run_histories
 
 
@@ -79,3 +79,12 @@ def test_timeline_ends_with_the_triangle_count(spark, sf01):
     last = streams.triangle_timeline(spark, sf01).groupBy("graph_id").agg(F.max_by("triangles", "seq").alias("n"))
     counted = {r.graph_id: r.triangles for r in streams.triangle_count(spark, sf01).collect()}
     assert {r.graph_id: r.n for r in last.collect()} == counted
+
+
+def test_large_files_are_written_from_few_rows(spark, scratch):
+    lines = spark.range(60_000).selectExpr("if(id % 6 = 0, 'b.txt', 'a.txt') as file_name", "60000 - id as line_no", "if(id % 7 = 0, null, concat('line ', id)) as line")
+    assert file_blocks(lines).count() < 100
+    write_named_files(lines, f"{scratch}/files")
+    for name, kept in (("a.txt", lambda i: i % 6), ("b.txt", lambda i: i % 6 == 0)):
+        want = [f"line {i}" if i % 7 else "" for i in reversed(range(60_000)) if kept(i)]
+        assert Path(scratch, "files", name).read_text() == "".join(f"{line}\n" for line in want)
